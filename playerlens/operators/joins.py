@@ -1,0 +1,20 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count joined as a broadcast side; beyond it the join shuffles both sides.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The frame with a broadcast hint if it has at most `limit` rows, else unchanged.
+
+    Counting runs a job, so this is for small fitted tables (encoders, per-date maxima,
+    offsets) whose size is bounded by parameters rather than by the data.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df

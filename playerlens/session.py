@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings the jobs rely on: zone-less times compared in UTC, adaptive execution for
 # skewed keys and small final stages, and dynamic partition overwrite for table refreshes.
@@ -35,17 +37,29 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by spark.checkpoint.dir, registered with the context.
+    """The shared checkpoint folder, registered with the context.
 
-    A cluster names a shared folder here; a job never invents a machine-local one.
+    A cluster names its shared folder in spark.checkpoint.dir. Only when that is unset does
+    the job use a folder under the SQL warehouse, which is shared storage as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        path = output_path(spark, "_checkpoints")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a frame by a reliable checkpoint in the shared checkpoint folder.
+
+    Used where later steps read the same rows twice and must see identical values, such
+    as row positions after a range repartition.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Default folder for tables and reports written by the jobs: under the SQL warehouse."""
     base = spark.conf.get("spark.sql.warehouse.dir")
@@ -56,3 +70,29 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Steps that run Python on executors (Arrow batches in mapInPandas and applyInPandas)
+    unpickle functions from this package. On a cluster the package is usually installed
+    on the executors or passed with --py-files; this adds a zip of it to the context, the
+    same as --py-files, so a plain session works as well.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="playerlens-lib-"), "playerlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
