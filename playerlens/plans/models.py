@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerlens.functions.time import as_date, yyyymm
-from playerlens.operators import evaluation, lasso, modeling
+from playerlens.operators import evaluation, lasso, modeling, trees
 from playerlens.operators.encoding import (
     apply_encoders, design_frame, fit_minmax, fit_target_encoders, log_target, minmax_scaled,
 )
@@ -216,3 +216,99 @@ def lasso_monthly_backtest(spark: SparkSession, data_dir: str, first=FIRST_MONDA
         encoders[m].write.mode("overwrite").parquet(os.path.join(target, "models", f"{m:%Y%m}", "encoders"))
     return spark.read.option("header", True).schema(report.schema).csv(os.path.join(target, "weekly"))
 
+
+
+def boosted_tree_fit(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last=TRAIN_LAST,
+                     score_first=SCORE_FIRST, score_last=SCORE_LAST, params: trees.TreeParams = trees.TreeParams(),
+                     seed: int = 42) -> DataFrame:
+    """Boosted trees fitted on a training window; forecasts for a scoring window's accounts."""
+    enc, design = _design(spark, data_dir, first, last)
+    model = trees.fit(design, params, seed)
+    scoring = design_frame(cohort_range(_current(spark, data_dir), score_first, score_last), enc, label=None)
+    return trees.predict(model, scoring)
+
+
+def boosted_tree_search(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last=TRAIN_LAST,
+                        trials: int = 50, seed: int = 42) -> DataFrame:
+    """Random search of tree settings by ten-fold cross-validated squared error."""
+    _, design = _design(spark, data_dir, first, last)
+    table, _ = trees.search(design, trials, seed)
+    return table
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last=TRAIN_LAST,
+                            params: trees.TreeParams = trees.TreeParams(), seed: int = 42,
+                            out_dir: str | None = None) -> DataFrame:
+    """Features of the fitted trees ranked by their share of split gain; written as CSV per model month."""
+    _, design = _design(spark, data_dir, first, last)
+    model = trees.fit(design, params, seed)
+    ranked = trees.importance(spark, model)
+    month = modeling.month_after(as_date(last))
+    reports.write_csv(ranked, os.path.join(out_dir or output_path(spark, "reports", "tree_importance"), str(month)))
+    return ranked
+
+
+def tree_model_backtest(spark: SparkSession, data_dir: str, first=FIRST_MONDAY, last=LAST_MONDAY,
+                        params: trees.TreeParams | None = None, trials: int = 50, seed: int = 42,
+                        out_dir: str | None = None) -> DataFrame:
+    """Walk-forward weekly backtest of boosted trees against the ratio baseline.
+
+    Each month M trains on registrations of M-10 .. M-7 with its own encoders; settings come
+    from a random search on that window unless `params` fixes them. Writes a training
+    report per month, the weekly test report and the feature importance of each month.
+    """
+    current = _current(spark, data_dir)
+    months = sorted({dt.date(m.year, m.month, 1) for m in evaluation.mondays(first, last)})
+    rows = evaluation.training_rows(current, months).cache()
+    tests = evaluation.test_weeks(current, first, last)
+    target = out_dir or output_path(spark, "reports", "tree_backtest")
+    scored, train_reports = None, []
+    for m in months:
+        train_m = rows.filter(F.col("model_month") == F.lit(m)).drop("model_month")
+        enc = fit_target_encoders(train_m).cache()
+        design = design_frame(train_m, enc).cache()
+        chosen = params
+        cv_mse = None
+        if chosen is None:
+            table, chosen = trees.search(design, trials, seed)
+            cv_mse = table.filter("best").first()["cv_mse"]
+        model = trees.fit(design, chosen, seed)
+        label = yyyymm(F.lit(m))
+        fitted = trees.predict(model, design, keep=("account_id", "label"))
+        train_reports.append(fitted.agg(
+            F.count(F.lit(1)).cast("bigint").alias("accounts"), F.sum("label").alias("true_total"),
+            F.sum("pred").alias("pred_total"), F.avg("label").alias("true_mean"), F.avg("pred").alias("pred_mean"),
+        ).select(label.alias("model_month"), "*", evaluation.ape(F.col("pred_total"), F.col("true_total")).alias("ape"),
+                 F.lit(cv_mse).cast("double").alias("cv_mse"),
+                 *[F.lit(v).alias(k) for k, v in trees.params_row(chosen).items()]))
+        reports.write_csv(trees.importance(spark, model), os.path.join(target, "importance", f"{m:%Y%m}"))
+        week_rows = tests.filter(F.col("model_month") == F.lit(m))
+        test_design = design_frame(week_rows, enc, keep=("account_id", "week_start", "model_month"))
+        part = trees.predict(model, test_design, keep=("account_id", "week_start", "model_month"))
+        scored = part if scored is None else scored.unionByName(part)
+    report = evaluation.ratio_baseline(current, first, last).join(
+        scored.groupBy("week_start").agg(F.sum("pred").alias("pred_revenue")), "week_start", "left")
+    report = report.select("week_start", yyyymm(F.trunc("week_start", "month")).alias("model_month"), "accounts",
+                           F.col("true_total").alias("true_revenue"), F.col("control_total").alias("control_revenue"),
+                           "pred_revenue", "control_ape",
+                           evaluation.ape(F.col("pred_revenue"), F.col("true_total")).alias("pred_ape"))
+    train_report = train_reports[0]
+    for r in train_reports[1:]:
+        train_report = train_report.unionByName(r)
+    reports.write_csv(train_report, os.path.join(target, "training"))
+    reports.write_csv(report, os.path.join(target, "weekly"))
+    return spark.read.option("header", True).schema(report.schema).csv(os.path.join(target, "weekly"))
+
+
+def model_comparison_summary(spark: SparkSession, data_dir: str, first=FIRST_MONDAY, last=LAST_MONDAY,
+                             tree_params: trees.TreeParams | None = None, trials: int = 50) -> DataFrame:
+    """Median and mean weekly APE of the ratio baseline, the Lasso and the boosted trees."""
+    ratio = ratio_baseline_backtest(spark, data_dir, first, last).select(
+        F.lit("ratio").alias("model"), F.col("control_ape").alias("ape"))
+    lasso_rows = lasso_monthly_backtest(spark, data_dir, first, last).select(
+        F.lit("lasso").alias("model"), F.col("pred_ape").alias("ape"))
+    tree_rows = tree_model_backtest(spark, data_dir, first, last, tree_params, trials).select(
+        F.lit("trees").alias("model"), F.col("pred_ape").alias("ape"))
+    weekly = ratio.unionByName(lasso_rows).unionByName(tree_rows).filter(F.col("ape").isNotNull())
+    return weekly.groupBy("model").agg(F.count(F.lit(1)).cast("bigint").alias("weeks"),
+                                       F.median("ape").alias("median_ape"), F.avg("ape").alias("mean_ape"))
