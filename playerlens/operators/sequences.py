@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.text import match_mode
@@ -27,31 +27,33 @@ from playerlens.schema import MATCH_ENDS, MATCH_STARTS
 GROUP = ("account_id", "real_date", "mode")
 
 
-def first_later(left: DataFrame, right: DataFrame, keys: Sequence[str], time_col: str,
-                bucket_col: str) -> DataFrame:
-    """For each distinct (keys, time) of `left`, the earliest `right` time strictly later.
+def first_later(rows: DataFrame, keys: Sequence[str], time_col: str, bucket_col: str,
+                is_left: Column, is_right: Column) -> DataFrame:
+    """For each distinct (keys, time) of the left rows, the earliest right time strictly later.
 
-    Both inputs carry `keys`, `time_col` and `bucket_col`, where the bucket is a coarse,
-    non-decreasing function of time within a key group (such as the hour). Left rows
-    without a later right row are dropped. Output: keys, bucket, time, next_time.
+    `rows` holds both sets, told apart by the `is_left` and `is_right` conditions (a row may
+    be in both). The bucket is a coarse, non-decreasing function of time within a key
+    group (such as the hour). Left rows without a later right row are dropped. Output:
+    keys, bucket, time, next_time, seconds.
+
+    Both window steps and the join read the same shuffle on (keys, bucket), so the input
+    is scanned and shuffled once.
     """
     keys = list(keys)
-    lt = left.select(*keys, bucket_col, time_col).distinct().withColumn("_right", F.lit(False))
-    rt = right.select(*keys, bucket_col, time_col).withColumn("_right", F.lit(True))
-    rows = lt.unionByName(rt).withColumn("_us", epoch_micros(time_col))
-
-    in_bucket = (Window.partitionBy(*keys, bucket_col).orderBy(F.col("_us").desc())
-                 .rangeBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_next_us", F.min(F.when(F.col("_right"), F.col("_us"))).over(in_bucket))
-
-    buckets = rows.groupBy(*keys, bucket_col).agg(
-        F.min(F.when(F.col("_right"), F.col("_us"))).alias("_bucket_min"))
+    rows = rows.select(*keys, bucket_col, time_col, is_left.alias("_left"), is_right.alias("_right"),
+                       epoch_micros(time_col).alias("_us"))
+    part = Window.partitionBy(*keys, bucket_col)
+    in_bucket = part.orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    right_us = F.when(F.col("_right"), F.col("_us"))
+    rows = (rows.withColumn("_next_us", F.min(right_us).over(in_bucket))
+            .withColumn("_bucket_min", F.min(right_us).over(part)))
+
+    buckets = rows.groupBy(*keys, bucket_col).agg(F.min("_bucket_min").alias("_bucket_min"))
     later = (Window.partitionBy(*keys).orderBy(F.col(bucket_col).desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    buckets = buckets.select(*keys, bucket_col,
-                             F.min("_bucket_min").over(later).alias("_later_us"))
+    buckets = buckets.select(*keys, bucket_col, F.min("_bucket_min").over(later).alias("_later_us"))
 
-    starts = rows.filter(~F.col("_right"))
+    starts = rows.filter(F.col("_left")).select(*keys, bucket_col, time_col, "_us", "_next_us").distinct()
     matched = starts.join(buckets, [*keys, bucket_col], "left")
     next_us = F.coalesce(F.col("_next_us"), F.col("_later_us"))
     return (matched.filter(next_us.isNotNull())
@@ -80,9 +82,7 @@ def match_events(events: DataFrame) -> DataFrame:
 def match_durations(events: DataFrame) -> DataFrame:
     """Each distinct start with the first later end of the same account, day and mode."""
     tagged = match_events(events)
-    starts = tagged.filter("is_start")
-    ends = tagged.filter(~F.col("is_start"))
-    paired = first_later(starts, ends, GROUP, "event_time", "bucket")
+    paired = first_later(tagged, GROUP, "event_time", "bucket", F.col("is_start"), ~F.col("is_start"))
     return paired.select("account_id", "real_date", "mode", F.col("event_time").alias("start_time"),
                          F.col("next_time").alias("end_time"), "seconds")
 
@@ -90,7 +90,7 @@ def match_durations(events: DataFrame) -> DataFrame:
 def match_start_gaps(events: DataFrame) -> DataFrame:
     """Each distinct start with the next distinct start of the same account, day and mode."""
     starts = match_events(events).filter("is_start")
-    paired = first_later(starts, starts, GROUP, "event_time", "bucket")
+    paired = first_later(starts, GROUP, "event_time", "bucket", F.lit(True), F.lit(True))
     return paired.select("account_id", "real_date", "mode", F.col("event_time").alias("start_time"),
                          F.col("next_time").alias("next_start_time"), "seconds")
 
