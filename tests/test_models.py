@@ -113,3 +113,21 @@ def test_tree_search_settings_in_range():
         assert 200 <= p.trees <= 600 and 0.01 <= p.learning_rate <= 0.3 and 3 <= p.max_depth <= 9
         assert 200 <= p.min_rows <= 5000 and p.min_rows % 100 == 0
         assert 0 < p.subsample <= 1 and 0 < p.feature_subsample <= 1 and 0 <= p.min_gain <= 20
+
+
+MODEL_SQL_CASES = [
+    ("category_target_encoding", ["column", "category"]),
+    ("training_window_cohorts", ["account_id"]),
+    ("log_revenue_target", ["account_id"]),
+    ("ratio_baseline_backtest", ["week_start"]),
+]
+
+
+@pytest.mark.parametrize("name,key", MODEL_SQL_CASES, ids=[c[0] for c in MODEL_SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_model_table_matches_reference(spark, request, folder, name, key):
+    from playerlens.plans.reference import reference_sql
+    from tests.conftest import duckdb_frame, frames_equal
+
+    data_dir = request.getfixturevalue(folder)
+    frames_equal(getattr(models, name)(spark, data_dir), duckdb_frame(reference_sql(name), data_dir), key)
