@@ -120,6 +120,9 @@ MODEL_SQL_CASES = [
     ("training_window_cohorts", ["account_id"]),
     ("log_revenue_target", ["account_id"]),
     ("ratio_baseline_backtest", ["week_start"]),
+    ("weekly_test_splits", ["account_id"]),
+    ("encoded_cohorts", ["account_id"]),
+    ("ratio_cv_metrics", ["fold"]),
 ]
 
 
