@@ -123,6 +123,7 @@ MODEL_SQL_CASES = [
     ("weekly_test_splits", ["account_id"]),
     ("encoded_cohorts", ["account_id"]),
     ("ratio_cv_metrics", ["fold"]),
+    ("minmax_scaled_features", ["account_id", "feature"]),
 ]
 
 
