@@ -230,4 +230,4 @@ def without_repeats(docs: DataFrame, rule: Passage = BYTES) -> DataFrame:
         F.col("doc_id").alias("_id"), "kept").dropDuplicates(["_id"])
     return docs.join(left, docs["doc_id"] == F.col("_id"), "left").withColumn(
         "text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(
-            F.regexp_replace(F.decode(F.try_validate_utf8(F.col("kept")), F.lit("UTF-8")), "\ufffd", ""))).select(docs.columns)
+            F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))).select(docs.columns)
