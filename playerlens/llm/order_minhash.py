@@ -100,7 +100,8 @@ def with_next(docs: DataFrame, columns: list[str], partitions: int) -> DataFrame
     ranged = docs.withColumn("_range", F.when(F.col("doc_id").isNull(), F.lit(-1)).otherwise(
         F.size(F.filter(steps, lambda bound: bound <= F.col("doc_id")))))
     heads = ranged.groupBy("_range").agg(F.max("doc_id").alias("head")).orderBy(F.desc("_range")).collect()
-    before = F.create_map(*(F.lit(n) for i, row in enumerate(heads) for n in (row["_range"], heads[i - 1]["_range"])))
+    before = F.create_map(*(F.lit(n) for i, row in enumerate(heads) for n in (row["_range"], heads[i - 1]["_range"]))
+                          ).cast("map<int,int>")
     own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))
     guest = F.struct(before[F.col("_range")].alias("range"), F.lit(True).alias("guest"))
     leads = F.col("doc_id").isNull() | F.col("doc_id").isin([row["head"] for row in heads if row["head"] is not None])
