@@ -10,7 +10,7 @@ from playerlens.schema import RANKED_END, RANKED_START, UNRANKED_END, UNRANKED_S
 
 def numeric_id(col: str = "account_id") -> Column:
     """True for a non-empty id made only of digits and dots; null ids are not numeric."""
-    return F.coalesce(F.col(col).rlike(r"^[0-9.]+$"), F.lit(False))
+    return F.coalesce(F.col(col).rlike(r"^[0-9.]+\z"), F.lit(False))
 
 
 def match_mode(name: Column | str = "event_name") -> Column:

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerlens.operators.joins import small_side
 from playerlens.schema import CATEGORY_COLUMNS, FEATURE_COLUMNS, LABEL
 
 # Columns encoded with the plain mean, and the smoothed one with its weight.
@@ -48,7 +47,7 @@ def apply_encoders(df: DataFrame, encoders: DataFrame, columns: Sequence[str] =
     Encoders are joined as a broadcast when their row count is under the broadcast limit,
     and as a shuffled join otherwise.
     """
-    enc = small_side(encoders)
+    enc = encoders
     prior = encoders.agg(F.max("prior").alias("_prior"))
     out = df.withColumn("_k", F.lit(1)).join(F.broadcast(prior.withColumn("_k", F.lit(1))), "_k").drop("_k")
     for c in columns:

@@ -12,12 +12,13 @@ from playerlens.schema import LOGOUT, SESSION_CAP_MINUTES
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id.
 
-    Resent copies are equal in every column, so any copy may survive. Callers filter and
+    Resent copies are equal in every column, so comparing all selected columns, event_id
+    among them, keeps one of each and needs no sort. Callers filter and
     project before this step: the filters are row-wise, so they commute with the dedupe and
     shrink the shuffle, which is keyed by event_id and so spreads evenly even when a single
     account sends a large share of the log.
     """
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def player_events(events: DataFrame) -> DataFrame:

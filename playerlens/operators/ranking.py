@@ -5,7 +5,7 @@ Instead the rows are range-partitioned on (group, order) and sorted within each
 each partition counts its rows per group, a small table of those counts gives every
 (partition, group) its starting offset, and a row's number is that offset plus its
 position inside the partition. The count table has at most one row per partition and
-group boundary, so it is broadcast. The numbered partitions are checkpointed first, so the
+group boundary; adaptive execution broadcasts it while it is small. The numbered partitions are checkpointed first, so the
 count table and the rows it is joined back to come from the same materialised layout.
 """
 
@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerlens.operators.joins import small_side
 from playerlens.session import materialize
 
 
@@ -31,6 +30,6 @@ def row_numbers(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid") if group else Window.orderBy("_pid")
     offsets = counts.withColumn("_offset", F.sum("_n").over(w) - F.col("_n")).drop("_n")
-    joined = ranged.join(small_side(offsets), ["_pid", *group])
+    joined = ranged.join(offsets, ["_pid", *group])
     return (joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
             .drop("_pid", "_pos", "_first", "_offset"))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerlens.functions.time import date_lit
 from playerlens.operators import daily, profiles, snapshots
 from playerlens.operators.events import active_accounts as distinct_active
 from playerlens.operators.events import events_in_window as distinct_window
@@ -86,15 +87,18 @@ def churn_snapshot_table(spark: SparkSession, data_dir: str, first=FIRST, last=L
                          out_dir: str | None = None) -> DataFrame:
     """Build the 260-column snapshot table and write it partitioned by snapshot date.
 
-    Rewriting a date range replaces only those date partitions. Returns the written table.
+    Rewriting a date range replaces exactly its date partitions: each also gets one row without
+    account_id, so a date that has lost all its players is overwritten too. Returns the
+    written rows of players.
     """
     activity = daily.daily_activity_metrics(_window_events(spark, data_dir, first, last))
     table = snapshots.churn_snapshot_table(activity, _latest_profiles(spark, data_dir), first, last)
     target = out_dir or output_path(spark, "churn_snapshots")
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(target))
-    written = spark.read.parquet(target)
-    return written.filter(F.col("date").between(F.lit(first), F.lit(last))).select(*table.columns)
+    dates = spark.range(1).select(F.explode(F.sequence(date_lit(first), date_lit(last))).alias("date"))
+    (table.unionByName(dates, allowMissingColumns=True).repartition("date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target))
+    written = spark.read.schema(table.schema).parquet(target).where("account_id is not null")
+    return written.filter(F.col("date").between(date_lit(first), date_lit(last))).select(*table.columns)
 
 
 def active_accounts(spark: SparkSession, data_dir: str, first=dt.date(2023, 1, 1),

@@ -5,6 +5,10 @@ it touches: the months of the incoming rows and the months their keys are leavin
 merged months are first written to a staging folder and then swapped in with a dynamic
 partition overwrite, so a path is never overwritten while it is being read. Running the
 same upsert twice leaves the same table.
+
+A dynamic overwrite replaces only partitions that it writes rows to. A month that all its
+accounts have left is therefore overwritten with one row without account_id, which readers
+of the store skip.
 """
 
 from __future__ import annotations
@@ -55,7 +59,11 @@ def write_store(df: DataFrame, path: str) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(PARTITION)
+    return _rows(spark, path).drop(PARTITION)
+
+
+def _rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where("account_id is not null")
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, staging_root: str, key: str = "account_id") -> int:
@@ -68,19 +76,19 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, staging_root: str
     try:
         if updates.isEmpty():
             return 0
-        target = spark.read.parquet(path)
+        target = _rows(spark, path)
         update_months = updates.select(PARTITION).distinct()
         moving = target.join(updates.select(key), key, "left_semi").select(PARTITION).distinct()
-        touched = update_months.unionByName(moving).distinct().cache()
-        months = touched.count()
-        kept = (target.join(touched, PARTITION, "left_semi")
-                .join(updates.select(key), key, "left_anti"))
-        merged = kept.unionByName(updates.select(*target.columns))
+        # One value per calendar month; as a filter, the list prunes the scan to these partitions.
+        months = [row[PARTITION] for row in update_months.unionByName(moving).distinct().collect()]
+        kept = target.where(F.col(PARTITION).isin(months)).join(updates.select(key), key, "left_anti")
+        left_empty = moving.join(update_months, PARTITION, "left_anti").join(
+            kept.select(PARTITION).distinct(), PARTITION, "left_anti")
+        merged = kept.unionByName(updates.select(*target.columns)).unionByName(left_empty, allowMissingColumns=True)
         staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
         merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(path))
-        touched.unpersist()
-        return months
+        return len(months)
     finally:
         updates.unpersist()

@@ -17,10 +17,9 @@ HEADER = "#account_id,#event_time,#event_name,online_time,level,level_training,g
          "iaa_result,iaa_type,diamond_consume_amount"
 INTEGER_COLUMNS = ("online_time", "level", "level_training", "iaa_daily_count", "diamond_consume_amount")
 
-_FIELD = r'(?:"[^"]*"|[^,"]*)'
+# Possessive repeats: a line is read once, however many quotes it holds.
+_FIELD = r'(?:"[^"]*+"|[^,"]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD}){{{len(EXTRACT_COLUMNS) - 1}}}\z"
-# A comma separates fields when an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 _TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"
 _INTEGER = r"^[+-]?\d+\z"
 
@@ -39,7 +38,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = lines.select("extract_id", "line_no", "line", _clean(F.col("line")).alias("_text"))
     body = text.filter((F.col("_text") != "") & (F.col("_text") != HEADER))
     quotes = F.length(F.col("_text")) - F.length(F.regexp_replace("_text", '"', ""))
-    parts = F.split(F.col("_text"), _SEPARATOR, -1)
+    # Every field of a well-formed line follows a comma once one is put before the first.
+    parts = F.when(F.col("_text").rlike(_LINE), F.regexp_extract_all(
+        F.concat(F.lit(","), "_text"), F.lit(f",({_FIELD})"), F.lit(1)))
     parsed = body.withColumn("_parts", parts)
     fields = {c: F.when(F.length(_unquote(F.get("_parts", i))) > 0, _unquote(F.get("_parts", i)))
               for i, c in enumerate(EXTRACT_COLUMNS)}

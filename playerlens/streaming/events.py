@@ -58,8 +58,8 @@ def deduplicated_log(spark: SparkSession, source: str, log_dir: str, checkpoint:
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["event_id"])
         if path_exists(spark, log_dir):
-            days = rows.select("business_day").distinct()
-            seen = spark.read.parquet(log_dir).join(days, "business_day", "left_semi").select(
+            days = [row["business_day"] for row in rows.select("business_day").distinct().collect()]
+            seen = spark.read.parquet(log_dir).where(F.col("business_day").isin(days)).select(
                 "event_id", "business_day")
             rows = rows.join(seen, ["event_id", "business_day"], "left_anti")
         rows.write.mode("append").partitionBy("business_day").parquet(log_dir)

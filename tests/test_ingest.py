@@ -58,3 +58,9 @@ def test_event_extract_ingest_on_tables(spark, odd):
     events = event_extract_ingest(spark, odd)
     assert events.columns[:3] == ["extract_id", "line_no", "account_id"]
     assert events.filter("account_id IS NULL OR event_name IS NULL OR event_time IS NULL").count() == 0
+
+
+def test_line_with_thousands_of_quotes_is_set_aside(spark):
+    # Made-up corrupt line for the test.
+    lines = spark.createDataFrame([(1, 2, '1001,"",' + '""' * 2000 + "x" * 4000)], "extract_id long, line_no int, line string")
+    assert [row["reason"] for row in parse_lines(lines).collect()] == ["wrong field count or quoting"]

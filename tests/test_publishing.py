@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from playerlens.operators.publishing import envelope_json, envelopes
 from playerlens.plans import models, publishing
 from playerlens.plans.reference import reference_sql
+from playerlens.sources import cohort_store
 from tests.conftest import duckdb_frame, frames_equal
 
 
@@ -71,3 +73,15 @@ def test_cohort_feature_refresh_replaces_the_refreshed_range(spark, sf001):
     assert refreshed.filter(~F.col("register_date").between(lo, hi)).count() == 0
     kept = models.cohort_store_current(spark, sf001).join(refreshed.select("account_id"), "account_id", "left_anti")
     assert got.join(refreshed.select("account_id"), "account_id", "left_anti").exceptAll(kept).count() == 0
+
+
+def test_upsert_moves_the_only_account_of_a_month(spark, scratch):
+    schema = "account_id string, register_date date, revenue double"
+    path = os.path.join(scratch, "moved-store")
+    store = [("a", dt.date(2024, 1, 5), 1.0), ("b", dt.date(2024, 2, 5), 2.0)]
+    cohort_store.write_store(spark.createDataFrame(store, schema), path)
+    moved = spark.createDataFrame([("a", dt.date(2024, 2, 9), 3.0)], schema)
+    for _ in range(2):
+        cohort_store.upsert(spark, path, moved, scratch)
+        rows = cohort_store.read_store(spark, path).select("account_id", "register_date", "revenue").collect()
+        assert sorted(map(tuple, rows)) == [("a", dt.date(2024, 2, 9), 3.0), store[1]]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
+from playerlens.functions.text import numeric_id
 from playerlens.plans import daily, snapshots
 from playerlens.plans.reference import reference_sql
 from tests.conftest import duckdb_frame, frames_equal
@@ -32,3 +36,20 @@ CASES = [
 def test_snapshot_job_matches_reference(spark, request, folder, job, name, key):
     data_dir = request.getfixturevalue(folder)
     frames_equal(job(spark, data_dir), duckdb_frame(reference_sql(name), data_dir), key)
+
+
+def test_numeric_id_rejects_a_final_line_feed(spark):
+    ids = spark.createDataFrame([("123",), ("1.5",), ("123\n",), ("qa_1",), ("",), (None,)], "account_id string")
+    assert [row["account_id"] for row in ids.where(numeric_id()).collect()] == ["123", "1.5"]
+
+
+def test_snapshot_dates_that_lost_their_players_are_emptied(spark, sf001, scratch):
+    target, day = os.path.join(scratch, "snapshots"), dt.date(2024, 4, 1)
+    first = snapshots.churn_snapshot_table(spark, sf001, day, day, target)
+    assert first.count() > 0
+    empty = os.path.join(scratch, "no-events")
+    for name in ("game_events", "player_profiles"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name == "game_events" else table).write.parquet(f"{empty}/{name}.parquet")
+    again = snapshots.churn_snapshot_table(spark, empty, day, day, target)
+    assert again.count() == 0 and again.columns == first.columns
