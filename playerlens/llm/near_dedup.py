@@ -6,10 +6,11 @@ a bin keeps its smallest value; the first half of the rounds place shingles at r
 second half give every bin in turn the smallest shingle. So every coordinate is filled, and
 a text longer than a few times the number of bins needs one round only.
 
-Texts whose sketches agree in a whole band are compared exactly. Within a band the members
-are compared with the smallest one first. Only members that this leaves in different groups
-are then compared with each other, so a large group of near copies costs one comparison per
-member rather than one per pair.
+Texts whose sketches agree in a whole band are compared exactly, but not each with each other.
+The members of a band are compared with the smallest one first, then with a few drawn from the
+largest group that this gives. Only for members that are still in different groups all pairs
+count, and most of those are ruled out by a bound: every shingle flips one bit of a text's
+parity, so two texts differ in at least as many shingles as their parities differ in bits.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from playerlens.llm.windows import BASE, mix, window_hashes, word_hashes
 from playerlens.session import ship_package
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+PARITY_BITS = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -42,6 +45,7 @@ class Similarity:
     percent: int = 75
     bands: int = 48
     rows: int = 6
+    draws: int = 8    # members of a band's largest group that the other members are compared with
 
 
 def shingles(text: bytes, length: int) -> tuple[np.ndarray, bytes]:
@@ -86,11 +90,18 @@ def _sketched(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[p
              pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "key", "n_shingles", "bands"])
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """One bit for each of PARITY_BITS parts of the hash range: whether it holds an odd number of elements."""
+    places = (elements % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) % 2 == 1).view(np.int64)
+
+
 def _shingled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(text, length)[0].view(np.int64) for text in batch.column("text").cast(pa.binary()).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                         ["node", "shingles"])
+        sets = [shingles(text, length)[0] for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64())),
+             pa.array([parity(own) for own in sets], pa.list_(pa.int64()))], ["node", "shingles", "parity"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -101,6 +112,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b"))
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) with a < b of the columns node and other."""
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _apart(shared: DataFrame, links: DataFrame, staging: Staging) -> DataFrame:
+    """Members of the bands that `links` leave in several groups, with the largest group of each."""
+    placed = staging.table(shared.join(connected_components(links, staging), "node", "left")
+                           .withColumn("component", F.coalesce("component", "node")))
+    largest = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("members"))
+               .groupBy("band").agg(F.max(F.struct("members", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("band", F.col("top.component").alias("largest")))
+    return placed.join(largest, "band")
+
+
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -127,26 +153,27 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
 
     members = shared.select(F.col("node").alias("doc_id")).distinct()
     sets = staging.table(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        lambda batches: _shingled(batches, rule.shingle_words), "node bigint, shingles array<bigint>"))
+        lambda batches: _shingled(batches, rule.shingle_words), "node bigint, shingles array<bigint>, parity array<bigint>"))
     links = staging.table(_confirmed(
         shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(),
         sets, rule.percent))
-    groups = connected_components(links, staging)
-
-    # Members of one band that are still in different groups are compared with each other.
-    placed = staging.table(shared.join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("band")
-    open_members = placed.join(split, "band", "left_semi")
-    parts = open_members.select("band", "component").distinct()
-    facing = parts.join(parts.select("band", F.col("component").alias("other")), "band").where("component < other")
-    pairs = (facing.join(open_members.select("band", "component", F.col("node").alias("a")), ["band", "component"])
-             .join(open_members.select("band", F.col("component").alias("other"), F.col("node").alias("b")),
-                   ["band", "other"])
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _confirmed(pairs.join(links, ["a", "b"], "left_anti"), sets, rule.percent)
-    linked = connected_components(links.union(more), staging)
+    later = shared.where("node != first").drop("first")
+    apart = _apart(later, links, staging)
+    drawn = apart.where("component = largest").groupBy("band").agg(F.array_distinct(F.array(
+        *(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(rule.draws)))).alias("drawn"))
+    pairs = apart.where("component != largest").join(drawn, "band").select("node", F.explode("drawn").alias("other"))
+    links = staging.table(links.union(_confirmed(_ordered(pairs), sets, rule.percent)))
+
+    apart = _apart(later, links, staging).join(sets.select("node", "parity", F.size("shingles").alias("size")), "node")
+    others = apart.select("band", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "parity", "size")))
+    differing = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i))))
+                    for i in range(PARITY_BITS // 64))
+    pairs = apart.where("component != largest").join(others, "band").where(
+        (F.col("component") != F.col("other_component"))
+        & ((F.col("other_component") == F.col("largest")) | (F.col("node") < F.col("other_node")))
+        & ((100 + rule.percent) * differing <= (100 - rule.percent) * (F.col("size") + F.col("other_size")))
+    ).select("node", F.col("other_node").alias("other"))
+    linked = connected_components(links.union(_confirmed(_ordered(pairs), sets, rule.percent)), staging)
 
     copies = usable.select("doc_id", "key").join(classes, "key").select("doc_id", "node").join(linked, "node", "left")
     owners = copies.groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
