@@ -99,9 +99,10 @@ def test_repeats_match_a_direct_search(docs, nothing, rule):
     assert window_dedup.remove_repeats(nothing, rule).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, nothing):
+def _near_duplicates(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+    """By document: number of shingles, smallest document reachable, and whether it is that one; from all pairs."""
     sets = {}
-    for doc_id, text in TEXTS.items():
+    for doc_id, text in texts.items():
         words = _words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     group = {doc_id: doc_id for doc_id in sets}
@@ -109,12 +110,37 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {doc_id: low if own == high else own for doc_id, own in group.items()}
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+
+
+def test_near_duplicates_match_all_pairs(docs, nothing):
     got = {row["doc_id"]: row for row in near_dedup.near_duplicates(docs).collect()}
-    assert {i: (row["n_shingles"], row["component_id"], row["kept"]) for i, row in got.items()} == {
-        i: (len(sets[i]), group[i], group[i] == i) for i in TEXTS}
+    assert {i: (row["n_shingles"], row["component_id"], row["kept"]) for i, row in got.items()} == _near_duplicates(TEXTS)
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_groups_of_more_and_less_edited_copies_match_all_pairs(spark):
+    rng = random.Random(11)
+    texts = {}
+    for doc_id in range(150):
+        words = [f"w{i}" for i in range(200)]
+        for place in rng.sample(range(200), rng.randint(2, 14)):
+            words[place] = f"edit{rng.randrange(10**6)}"
+        texts[doc_id] = " ".join(words)
+    wanted = _near_duplicates(texts)
+    assert len({component for _, component, _ in wanted.values()}) > 5
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"], row["kept"]) for row in found.collect()} == wanted
+
+
+def test_parity_never_exceeds_the_difference():
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    for size in (0, 1, 40, 900):
+        one, other = near_dedup.parity(values[:2000]), near_dedup.parity(values[size:2000 + size])
+        assert sum(int(bits).bit_count() for bits in (one ^ other).view(np.uint64)) <= 2 * size
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 2**63, 1500).astype(np.uint64)
