@@ -1,13 +1,13 @@
 """Score texts by prediction by partial matching, with a word-frequency score beside it.
 
-The model is a trie of byte contexts up to four bytes long, counted over all training texts.
+The model is a trie of byte contexts up to five bytes long, counted over all training texts.
 A byte that follows its longest context in training is predicted from there. Otherwise the
 model escapes to the next shorter context, with a probability that grows with the number of
 different bytes seen (method C), and leaves out the bytes it would have predicted before.
 Below the empty context all unseen bytes are equally likely.
 
-The probability of a byte depends on it and the four before it only. So the trie is never
-needed in one place: each block of documents gets the scores of the five-byte strings, and the
+The probability of a byte depends on it and the five before it only. So the trie is never
+needed in one place: each block of documents gets the scores of the six-byte strings, and the
 counts of the words, that occur in it.
 """
 
@@ -25,7 +25,7 @@ from playerlens.llm.staging import Staging
 from playerlens.llm.windows import word_hashes
 from playerlens.session import ship_package
 
-ORDER = 4                 # bytes of the longest context
+ORDER = 5                 # bytes of the longest context
 START = b"\n" * ORDER     # stands before every text
 END = b"\xff"             # ends every text; UTF-8 never contains it
 BLOCK_BYTES = 32 << 20    # text that one task scores at a time
@@ -86,7 +86,7 @@ def _tallied(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _keys(texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Word keys, with one for the end, and five-byte codes of every text."""
+    """Word keys, with one for the end, and six-byte codes of every text."""
     return ([word_hashes([*text.split(), b""]).view(np.int64) for text in texts], [gram_codes(text) for text in texts])
 
 
