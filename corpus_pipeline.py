@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerlens.llm import jobs, near_dedup, pseudonyms, quality_rules, window_dedup
+from playerlens.llm import jobs, near_dedup, pseudonyms, quality_rules, string_dedup
 from playerlens.llm.staging import Staging
 
 
@@ -32,7 +32,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without strings that earlier ones hold; those with nothing left go."""
-    return _with_text(docs, window_dedup.without_repeats(docs)).where("trim(text) != '' or text is null")
+    return _with_text(docs, string_dedup.without_repeats(docs)).where("trim(text) != '' or text is null")
 
 
 def privacy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerlens.llm import (html_text, near_dedup, order_minhash, packing, ppm, pseudonyms, quality_rules, window_dedup,
-                            word_bpe)
+from playerlens.llm import (html_text, near_dedup, order_minhash, packing, ppm, pseudonyms, quality_rules,
+                            string_dedup, window_dedup, word_bpe)
 
 KEY_SETTING = "spark.playerlens.pseudonymKey"
 
@@ -55,7 +55,7 @@ def pack(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat passages of earlier ones, and a digest of the rest."""
-    return window_dedup.remove_repeats(_documents(spark, data_dir), window_dedup.WORDS).select(
+    return window_dedup.remove_repeats(_documents(spark, data_dir)).select(
         "doc_id", F.col("n_units").alias("n_words"), "n_removed", F.col("digest").alias("kept_sha256"))
 
 
@@ -71,7 +71,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document repeat strings of earlier ones, and a digest of the rest."""
-    return window_dedup.remove_repeats(_documents(spark, data_dir), window_dedup.BYTES).select(
+    return string_dedup.remove_repeats(_documents(spark, data_dir)).select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.col("digest").alias("kept_sha256"))
 
 

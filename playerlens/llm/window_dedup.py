@@ -16,7 +16,7 @@ batch to its bucket, however many documents hold it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -157,29 +157,61 @@ def _windows(batches: Iterator[pa.RecordBatch], rule: Passage) -> Iterator[pa.Re
             ["doc_id", "text", "windows"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], rule: Passage) -> Iterator[pa.RecordBatch]:
-    """Texts without the units that their repeated windows cover."""
-    for batch in batches:
-        removed, spans, kept = [], [], []
-        for text, repeated in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("repeated"), strict=True):
-            hashes, units = rule.units(text)
-            starts = np.flatnonzero(np.isin(window_hashes(hashes, rule.length), repeated.values.to_numpy().view(np.uint64)))
-            gone = covered_units(starts, len(units), rule.length)
-            removed.append(int(gone.sum()))
-            spans.append(int((gone & ~np.append(False, gone[:-1])).sum()))
-            kept.append(rule.joined(units, ~gone))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                                          pa.array(kept, pa.binary())], ["doc_id", "n_removed", "n_spans", "kept"])
-
-
-def remove_repeats(docs: DataFrame, rule: Passage = WORDS) -> DataFrame:
+def _repeated_windows(hashes: np.ndarray, repeated: np.ndarray, rule: Passage) -> np.ndarray:
+    """Mask of the units that windows with a hash in `repeated` cover."""
+    starts = np.flatnonzero(np.isin(window_hashes(hashes, rule.length), repeated.view(np.uint64)))
+    return covered_units(starts, len(hashes), rule.length)
+
+
+def cut_documents(texts: DataFrame, rule: Passage, gone_units: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Texts of `texts` (doc_id, text, repeated) without the units that `gone_units` marks.
+
+    It gets the hashes of a text's units and what `repeated` holds for it.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed, spans, kept = [], [], []
+            for text, repeated in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("repeated"), strict=True):
+                hashes, units = rule.units(text)
+                gone = gone_units(hashes, repeated.values.to_numpy())
+                removed.append(int(gone.sum()))
+                spans.append(int((gone & ~np.append(False, gone[:-1])).sum()))
+                kept.append(rule.joined(units, ~gone))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                                              pa.array(kept, pa.binary())], ["doc_id", "n_removed", "n_spans", "kept"])
+
+    return texts.mapInArrow(cut, "doc_id bigint, n_removed bigint, n_spans bigint, kept binary").dropDuplicates(["doc_id"])
+
+
+def _cut_windows(near: DataFrame, staging: Staging, text_bytes: int) -> DataFrame:
+    """What is left of the documents of `near` (doc_id, text, shared) that repeat windows."""
+    near = staging.table(near.mapInArrow(lambda batches: _windows(batches, WORDS),
+                                         "doc_id bigint, text string, windows array<bigint>"))
+    windows = near.select("doc_id", F.explode("windows").alias("window"))
+    owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
+    repeated = (windows.join(owners, "window").where("doc_id > owner")
+                .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
+    return cut_documents(near.select("doc_id", "text").join(repeated, "doc_id"), WORDS,
+                         lambda hashes, repeated: _repeated_windows(hashes, repeated, WORDS))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of each document of `docs` (doc_id, text) without passages seen before.
 
-    Returns one row per row: doc_id, n_units, n_removed, n_spans (maximal removed runs), digest
-    (SHA-256 of what is kept, in lowercase hex) and kept, the remaining text in UTF-8, which is
-    null where nothing was removed. Null texts have no units. A row without doc_id has no place
-    in the order: it is left whole and takes nothing from others. Rows that repeat a doc_id are
-    one document, so they take nothing from each other. Other columns are ignored.
+    Returns one row per row: doc_id, n_units (words), n_removed, n_spans (maximal removed runs),
+    digest (SHA-256 of what is kept, in lowercase hex) and kept, the remaining text in UTF-8,
+    which is null where nothing was removed. Null texts have no words. A row without doc_id has
+    no place in the order: it is left whole and takes nothing from others. Rows that repeat a
+    doc_id are one document, so they take nothing from each other. Other columns are ignored.
+    """
+    return without_passages(docs, WORDS, _cut_windows)
+
+
+def without_passages(docs: DataFrame, rule: Passage, cut_near: Callable[[DataFrame, Staging, int], DataFrame]) -> DataFrame:
+    """What is left of each document after `cut_near` has cut those that share runs with others.
+
+    `cut_near` gets their doc_id, text and shared runs, the tables of this run, and the bytes of
+    all texts. Exact copies of an earlier document go whole and are not among them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -187,7 +219,8 @@ def remove_repeats(docs: DataFrame, rule: Passage = WORDS) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     read = staging.table(texts.mapInArrow(lambda batches: _summed_up(batches, rule),
                                           "doc_id bigint, n_units bigint, digest string"))
-    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + text_bytes // BUCKET_BYTES
     packed = staging.table(texts.where("doc_id is not null and text is not null").mapInArrow(
         lambda batches: _runs(batches, rule, buckets), RUNS))
     met = packed.where("bucket is not null").select("bucket", "keys", "docs").groupBy("bucket").applyInArrow(
@@ -197,17 +230,9 @@ def remove_repeats(docs: DataFrame, rule: Passage = WORDS) -> DataFrame:
 
     # A copy is covered whole by the first document with its text; only first ones are compared.
     firsts = staging.table(read.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first")))
-    near = staging.table(texts.where("text is not null").join(
-        shared.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "doc_id").mapInArrow(
-        lambda batches: _windows(batches, rule), "doc_id bigint, text string, windows array<bigint>"))
-
-    windows = near.select("doc_id", F.explode("windows").alias("window"))
-    owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    repeated = (windows.join(owners, "window").where("doc_id > owner")
-                .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
-    cut = near.select("doc_id", "text").join(repeated, "doc_id").mapInArrow(
-        lambda batches: _cut(batches, rule),
-        "doc_id bigint, n_removed bigint, n_spans bigint, kept binary").dropDuplicates(["doc_id"])
+    near = texts.where("text is not null").join(
+        shared.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "doc_id")
+    cut = cut_near(near, staging, text_bytes)
 
     whole = F.coalesce((F.col("first") < F.col("doc_id")) & (F.col("n_units") >= rule.length), F.lit(False))
     some = F.coalesce(F.col("n_removed") > 0, F.lit(False))
@@ -218,16 +243,3 @@ def remove_repeats(docs: DataFrame, rule: Passage = WORDS) -> DataFrame:
         F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("bigint").alias("n_spans"),
         F.when(whole, F.sha2(nothing, 256)).when(some, F.sha2("kept", 256)).otherwise(F.col("digest")).alias("digest"),
         F.when(whole, nothing).when(some, F.col("kept")).alias("kept")))
-
-
-def without_repeats(docs: DataFrame, rule: Passage = BYTES) -> DataFrame:
-    """`docs` with all columns, and texts without passages that earlier documents hold.
-
-    A character of which only some bytes are left goes as a whole, and so do replacement
-    characters in texts that lose something.
-    """
-    left = remove_repeats(docs, rule).where("kept is not null").select(
-        F.col("doc_id").alias("_id"), "kept").dropDuplicates(["_id"])
-    return docs.join(left, docs["doc_id"] == F.col("_id"), "left").withColumn(
-        "text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(
-            F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))).select(docs.columns)

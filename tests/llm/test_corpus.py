@@ -19,8 +19,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playerlens.llm import (html_text, near_dedup, order_minhash, packing, ppm, pseudonyms, quality_rules, window_dedup,
-                            word_bpe)
+from playerlens.llm import (html_text, near_dedup, order_minhash, packing, ppm, pseudonyms, quality_rules,
+                            string_dedup, suffixes, window_dedup, word_bpe)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, node long, n_words long"
@@ -81,10 +81,26 @@ def test_documents_made_of_shared_lines_are_rejected_but_copies_stay(spark):
     assert not kept.pop(100) and all(kept.values())
 
 
-@pytest.mark.parametrize("rule", [window_dedup.WORDS, window_dedup.BYTES], ids=["words", "bytes"])
-def test_repeats_match_a_direct_search(docs, nothing, rule):
+@pytest.mark.parametrize("held_bytes", [1 << 20, 64], ids=["memory", "disk"])
+def test_suffixes_match_a_direct_sort(monkeypatch, held_bytes):
+    monkeypatch.setattr(suffixes.SuffixQueue.__init__, "__defaults__", (held_bytes,))
+    rng, depth = random.Random(3), suffixes.DEPTH
+    for kinds in (1, 2, 3, 20, 256) * 8:
+        base = bytes(rng.choices(range(kinds), k=90))
+        text = b"".join(rng.choice([base, base[:60], rng.randbytes(9)]) for _ in range(rng.randint(0, 7))) + suffixes.PADDING
+        places, common = (np.concatenate(part) for part in zip(*suffixes.sorted_suffixes(np.frombuffer(text, np.uint8)), strict=True))
+        assert sorted(places) == list(range(len(text)))
+        for before, place, shared in zip(places, places[1:], common[1:], strict=False):
+            if max(before, place) + depth <= len(text):
+                first, second = text[before:before + depth], text[place:place + depth]
+                assert first >= second and shared == len(os.path.commonprefix([first, second]))
+
+
+@pytest.mark.parametrize(("rule", "remove_repeats"), [
+    (window_dedup.WORDS, window_dedup.remove_repeats), (window_dedup.BYTES, string_dedup.remove_repeats)], ids=["words", "bytes"])
+def test_repeats_match_a_direct_search(docs, nothing, rule, remove_repeats):
     seen: dict = {}
-    got = {row["doc_id"]: row for row in window_dedup.remove_repeats(docs, rule).collect()}
+    got = {row["doc_id"]: row for row in remove_repeats(docs).collect()}
     for doc_id in sorted(TEXTS):
         units = _words(TEXTS[doc_id]) if rule.words else (TEXTS[doc_id] or "").encode()
         gone = bytearray(len(units))
@@ -96,7 +112,7 @@ def test_repeats_match_a_direct_search(docs, nothing, rule):
         row = got[doc_id]
         assert (row["n_units"], row["n_removed"], row["n_spans"], row["digest"]) == (
             len(units), sum(gone), len(re.findall(rb"\x01+", bytes(gone))), hashlib.sha256(kept).hexdigest()), doc_id
-    assert window_dedup.remove_repeats(nothing, rule).count() == 0
+    assert remove_repeats(nothing).count() == 0
 
 
 def _near_duplicates(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
