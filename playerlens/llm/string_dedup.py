@@ -6,8 +6,9 @@ shard sorts the suffixes of its stretches. Neighbours in that order that share 5
 the same string, which stays in the document with the smallest doc_id only.
 
 A stretch that several documents of a batch hold travels once, for the first of them; the
-others lose it whole. So a very frequent passage adds one stretch per batch to its shard. A
-task keeps the text of its shard, and suffixes that memory has no room for, in scratch files
+others lose it whole. So a very frequent passage adds one stretch per batch to its shard. There
+equal stretches are settled in the same way, and only those are sorted whose run also lies in a
+different one. A task keeps the text of its shard, and suffixes that memory has no room for, in scratch files
 that vanish with the task. No other task reads them.
 """
 
@@ -102,30 +103,61 @@ def repeated_in_shard(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, do
     return np.flatnonzero(repeated)
 
 
+def _unsettled(batches: Iterator[pa.RecordBatch], settled: dict[int, list[int]]) -> Iterator[pa.Table]:
+    """Stretches that may hold strings of other ones, from rows sorted by shard, stretch and doc_id.
+
+    `settled` gets the spans of stretches that an earlier document holds whole.
+    """
+    waiting, key_before = None, None     # the last row, whose run may go on in the next batch
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([waiting, rows] if waiting else [rows]).combine_chunks()
+        if not len(rows):
+            continue
+        docs, stretches = rows.column("doc_id").to_numpy(), rows.column("stretch")
+        equal = np.append(False, pa.compute.equal(stretches[1:], stretches[:-1]).to_numpy())
+        later = docs > docs[np.maximum.accumulate(np.where(equal, 0, np.arange(len(docs))))]
+        whole = rows.filter(pa.array(later))
+        for doc_id, places, length in zip(whole.column("doc_id").to_pylist(), whole.column("places").to_pylist(),
+                                          pa.compute.binary_length(whole.column("stretch")).to_pylist(), strict=True):
+            settled[doc_id] += [_span(place, place + length) for place in places]
+        rows = rows.filter(pa.array(~later))
+        keys = rows.column("shard").to_numpy()
+        follows = np.append(keys[0] == key_before, keys[1:] == keys[:-1])
+        yield rows[:-1].filter(pa.array(follows[:-1] | follows[1:]))
+        waiting, key_before = rows[-1:], keys[-2] if len(keys) > 1 else key_before
+    if waiting and waiting.column("shard")[0].as_py() == key_before:
+        yield waiting
+
+
 def _sorted_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of documents that repeat strings of earlier ones."""
-    docs, lengths, held_at = [], [], []
-    with tempfile.TemporaryFile() as file:
+    docs, lengths, held_at, spans = [], [], [], defaultdict(list)
+
+    def new_stretches() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.filter(pa.compute.is_valid(batch.column("spans")))
-            yield known.select(["doc_id", "spans"])
-            new = batch.filter(pa.compute.is_valid(batch.column("stretch")))
-            docs.append(new.column("doc_id").to_numpy())
-            lengths.append(pa.compute.binary_length(new.column("stretch")).to_numpy())
-            held_at.append(new.column("places"))
-            file.write(b"".join(stretch + BREAK for stretch in new.column("stretch").to_pylist()))
-        if not sum(map(len, docs)):
-            return
+            for doc_id, own in zip(known.column("doc_id").to_pylist(), known.column("spans").to_pylist(), strict=True):
+                spans[doc_id] += own
+            yield batch.filter(pa.compute.is_valid(batch.column("stretch")))
+
+    with tempfile.TemporaryFile() as file:
+        for rows in _unsettled(new_stretches(), spans):
+            docs.append(rows.column("doc_id").to_numpy())
+            lengths.append(pa.compute.binary_length(rows.column("stretch")).to_numpy())
+            held_at += rows.column("places").chunks
+            file.write(b"".join(stretch + BREAK for stretch in rows.column("stretch").to_pylist()))
         file.write(PADDING)
         file.flush()
         text = np.memmap(file, np.uint8, "r")
-        docs, lengths, held_at = np.concatenate(docs), np.concatenate(lengths).astype(np.int64), pa.chunked_array(held_at)
+        docs = np.concatenate([np.empty(0, np.int64), *docs])
+        lengths = np.concatenate([np.empty(0, np.int64), *lengths]).astype(np.int64)
+        held_at = pa.chunked_array(held_at, pa.list_(pa.int32()))
         starts = np.cumsum(lengths + len(BREAK)) - lengths - len(BREAK)
-        found = repeated_in_shard(text, starts, starts + lengths, docs)
+        found = repeated_in_shard(text, starts, starts + lengths, docs) if len(docs) else starts
     firsts = found[np.append(True, np.diff(found) > 1)[:len(found)]]
     lasts = found[np.append(np.diff(found) > 1, True)[:len(found)]]
     own = np.searchsorted(starts, firsts, side="right") - 1
-    spans = defaultdict(list)
     for doc_id, places, start, end in zip(docs[own].tolist(), held_at.take(pa.array(own)).to_pylist(),
                                           (firsts - starts[own]).tolist(), (lasts - starts[own] + DEPTH).tolist(), strict=True):
         spans[doc_id] += [_span(place + start, place + end) for place in places]
@@ -145,7 +177,8 @@ def _cut_strings(near: DataFrame, staging: Staging, text_bytes: int) -> DataFram
     """What is left of the documents of `near` (doc_id, text, shared) that repeat strings."""
     near = staging.table(near)
     spans = (near.mapInArrow(_dealt, STRETCHES).repartition(1 + text_bytes // SHARD_BYTES, "shard")
-             .mapInArrow(_sorted_shard, SPANS).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("repeated")))
+             .sortWithinPartitions("shard", "stretch", "doc_id").mapInArrow(_sorted_shard, SPANS)
+             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("repeated")))
     return cut_documents(near.select("doc_id", "text").join(spans, "doc_id"), BYTES, _gone)
 
 
