@@ -6,9 +6,10 @@ it, takes lines above the limits out of the count, and rejects documents that li
 left of.
 
 Copies of a document share all their lines without these being boilerplate. Documents are
-therefore told apart by a signature, the smallest hash of their five-word windows, which
-near copies mostly have in common: a line counts as boilerplate only if at least half of the
-documents that hold it differ in signature.
+therefore told apart by what they do not share: the smallest hash of the five-word windows in
+lines that no other document of the host holds, or all their lines if there are none such.
+Near copies differ in a few words of such lines and mostly have that window in common. A line
+counts as boilerplate only if at least half of the documents that hold it differ in this way.
 """
 
 from __future__ import annotations
@@ -54,6 +55,13 @@ def _window_keys(words: Column) -> Column:
     return F.transform(starts, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW))))
 
 
+def _line(line: Column) -> Column:
+    """Hash and length of a line, and its smallest window, or its hash if it is too short for one."""
+    return let(F.xxhash64(_normal_line(line)), lambda key: F.struct(
+        key.alias("line"), F.length(line).alias("chars"),
+        F.coalesce(F.array_min(let(_words(F.btrim(line, F.lit(SPACES))), _window_keys)), key).alias("window")))
+
+
 def _words_in_repeats(keys: Column) -> Column:
     """Words covered by windows whose key occurs twice or more, each word once."""
     def covered(places: Column) -> Column:
@@ -71,7 +79,7 @@ def _words_in_repeats(keys: Column) -> Column:
 
 
 def _measures(text: Column) -> Column:
-    """All counts of one text, its signature and its lines, from one pass over its words."""
+    """All counts of one text, and its lines."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     return let(_words(F.btrim(text, F.lit(SPACES))), lambda words: let(_window_keys(words), lambda keys: let(
         lines, lambda kept: F.struct(
@@ -80,10 +88,8 @@ def _measures(text: Column) -> Column:
             F.length(F.regexp_replace(text, SYMBOLS, "")).cast("bigint").alias("n_symbols"),
             (F.size(kept) - F.size(F.array_distinct(kept))).cast("bigint").alias("n_dup_lines"),
             _words_in_repeats(keys).cast("bigint").alias("n_repeat_words"),
-            F.coalesce(F.array_min(keys), F.xxhash64(text)).alias("signature"),
             F.length(text).cast("bigint").alias("n_chars"),
-            F.transform(kept, lambda line: F.struct(
-                F.xxhash64(_normal_line(line)).alias("line"), F.length(line).alias("chars"))).alias("lines"),
+            F.transform(kept, _line).alias("lines"),
         ))))
 
 
@@ -103,22 +109,33 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits(), host: st
         .select("doc_id", "host", F.monotonically_increasing_id().alias("row"), _measures(F.col("text")).alias("m"))
         .select("doc_id", "host", "row", "m.*"))
 
-    lines = measured.select("row", "host", "signature", F.explode("lines").alias("l")).select(
-        "row", "host", "signature", "l.line", "l.chars")
+    lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    frequent = (lines.groupBy("host", "line")
-                .agg(F.count_distinct("signature").alias("different"), F.count(F.lit(1)).alias("holders"))
+    found = staging.table(
+        lines.groupBy("host", "line")
+        .agg(F.min("row").alias("row"), F.max("row").alias("last"), F.count(F.lit(1)).alias("times"),
+             F.min("window").alias("window"))
+        .where((F.col("row") == F.col("last")) | (F.col("times") >= limits.min_documents)))
+    own = found.where("row = last").groupBy("row").agg(F.min("window").alias("own"))
+    common = (found.where("row < last").join(hosts, "host")
+              .where(F.col("times") >= limits.min_share_of_host * F.col("host_documents")).select("host", "line"))
+    held = staging.table(
+        lines.join(common, ["host", "line"]).select("row", "host", "line", "chars")
+        .join(measured.select("row", F.xxhash64("lines.line").alias("whole")).join(own, "row", "left"), "row")
+        .select("row", "host", "line", "chars", F.coalesce("own", "whole").alias("identity")))
+    frequent = (held.groupBy("host", "line")
+                .agg(F.count_distinct("identity").alias("different"), F.count(F.lit(1)).alias("holders"))
                 .where((F.col("different") >= limits.min_documents) & (2 * F.col("different") >= F.col("holders")))
                 .join(hosts, "host")
                 .where(F.col("different") >= limits.min_share_of_host * F.col("host_documents"))
                 .select("host", "line"))
-    boilerplate = (lines.join(frequent, ["host", "line"]).groupBy("row")
+    boilerplate = (held.join(frequent, ["host", "line"]).groupBy("row")
                    .agg(F.sum("chars").alias("n_boilerplate_chars")))
 
     base_failed = ((F.col("n_words") < limits.min_words)
                    | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")))
     left = F.col("n_chars") - F.col("n_boilerplate_chars")
-    return (measured.drop("host", "signature", "lines").join(boilerplate, "row", "left")
+    return (measured.drop("host", "lines").join(boilerplate, "row", "left")
             .withColumn("n_boilerplate_chars", F.coalesce("n_boilerplate_chars", F.lit(0).cast("bigint")))
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~base_failed & (100 * left >= limits.min_left_percent * F.col("n_chars")))

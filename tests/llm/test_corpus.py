@@ -81,6 +81,21 @@ def test_documents_made_of_shared_lines_are_rejected_but_copies_stay(spark):
     assert not kept.pop(100) and all(kept.values())
 
 
+def test_documents_with_little_own_text_count_each_and_near_copies_do_not(spark):
+    rng = random.Random(5)
+    own = lambda n: " ".join("".join(rng.choices("klmnop", k=6)) for _ in range(n))
+    footer = "\n".join(own(20) for _ in range(5))
+    rows = [(i, own(8) + "\n" + footer) for i in range(60)]
+    article = [own(60) for _ in range(4)]
+    for i in range(100, 160):
+        words = [line.split() for line in article]
+        words[rng.randrange(4)][rng.randrange(60)] = own(1)
+        rows.append((i, "\n".join(map(" ".join, words))))
+    kept = {row["doc_id"]: row["kept"] for row in quality_rules.judge_documents(
+        spark.createDataFrame([(i, t, "host") for i, t in rows], "doc_id long, text string, source string")).collect()}
+    assert {i for i, stays in kept.items() if stays} == set(range(100, 160))
+
+
 @pytest.mark.parametrize("held_bytes", [1 << 20, 64], ids=["memory", "disk"])
 def test_suffixes_match_a_direct_sort(monkeypatch, held_bytes):
     monkeypatch.setattr(suffixes.SuffixQueue.__init__, "__defaults__", (held_bytes,))
