@@ -120,7 +120,7 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits(), host: st
     common = (found.where("row < last").join(hosts, "host")
               .where(F.col("times") >= limits.min_share_of_host * F.col("host_documents")).select("host", "line"))
     held = staging.table(
-        lines.join(common, ["host", "line"]).select("row", "host", "line", "chars")
+        lines.join(common, ["host", "line"]).groupBy("row", "host", "line").agg(F.sum("chars").alias("chars"))
         .join(measured.select("row", F.xxhash64("lines.line").alias("whole")).join(own, "row", "left"), "row")
         .select("row", "host", "line", "chars", F.coalesce("own", "whole").alias("identity")))
     frequent = (held.groupBy("host", "line")

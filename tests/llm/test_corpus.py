@@ -96,6 +96,14 @@ def test_documents_with_little_own_text_count_each_and_near_copies_do_not(spark)
     assert {i for i, stays in kept.items() if stays} == set(range(100, 160))
 
 
+def test_lines_repeated_inside_documents_are_boilerplate_too(spark):
+    rng = random.Random(6)
+    own = lambda: " ".join("".join(rng.choices("klmnop", k=6)) for _ in range(40))
+    rows = [(i, "\n".join(("share this", own(), "share this", own(), "share this")), "host") for i in range(20)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {row["n_boilerplate_chars"] for row in judged.collect()} == {3 * len("share this")}
+
+
 @pytest.mark.parametrize("held_bytes", [1 << 20, 64], ids=["memory", "disk"])
 def test_suffixes_match_a_direct_sort(monkeypatch, held_bytes):
     monkeypatch.setattr(suffixes.SuffixQueue.__init__, "__defaults__", (held_bytes,))
