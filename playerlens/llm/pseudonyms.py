@@ -5,6 +5,10 @@ Feistel network over exactly the values its format allows. The permutation depen
 key and the kind of value only, so equal values stay linked across documents, different
 values never merge, and whoever holds the key can turn pseudonyms back.
 
+Numbers often stand side by side, so the pattern of one value may run into the next. Cards in
+their usual groups are therefore looked for at every group of digits and kept only if their
+check digit is right; phone numbers and dates come next, and cards in other groups last.
+
 | Value | Valid if | Stays the same |
 | --- | --- | --- |
 | payment card | 13 to 19 digits with a right check digit | length, grouping, a right check digit |
@@ -32,7 +36,12 @@ ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-]|\.[0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ANY = "|".join((EMAIL, TOKEN, ADDRESS, DATE, CARD, PHONE))
+WORDS = "|".join((EMAIL, TOKEN))
+NUMBERS = "|".join((ADDRESS, DATE, PHONE, CARD))
+
+# Cards as they are printed, found from every group of digits on; the shorter ones go first.
+PRINTED = tuple(rf"(?<![0-9])(?=({groups})(?![0-9]))" for groups in (
+    r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", r"[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}"))
 
 # A Gregorian cycle of 400 years has 189 * 773 days.
 CYCLE_START, CYCLE_DAYS, CYCLE_PART = "1700-01-01", 146097, 773
@@ -136,21 +145,56 @@ def _date(value: Column, key: str, back: bool) -> Column:
             .otherwise(moved(read("dd/MM/yyyy"), "dd/MM/yyyy")))
 
 
-def _pseudonym(value: Column, key: str, back: bool) -> Column:
-    """The pseudonym of one found value, or the value itself if it is not valid."""
-    full = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    digits = F.regexp_replace(value, "[^0-9]", "")
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _word(value: Column, key: str, back: bool) -> Column:
+    """The pseudonym of an e-mail address or access token."""
     local = F.substring_index(value, "@", 1)
-    changed = (
-        F.when(value.contains("@"), F.concat(_letters_and_digits(local, key, "email", back),
-                                             F.substring(value, F.length(local) + 1, F.length(value))))
-        .when(full(TOKEN), _letters_and_digits(value, key, "token", back))
-        .when(full(ADDRESS) & F.forall(F.split(value, r"\."), lambda part: part.cast("int") < 256),
-              _address(value, key, back))
-        .when(full(DATE), _date(value, key, back))
-        .when(full(CARD) & (_luhn_sum(digits) % 10 == 0), _card(value, key, back))
-        .when(full(PHONE), _phone(value, key, back)))
-    return F.coalesce(changed, value)
+    return F.when(value.contains("@"), F.concat(
+        _letters_and_digits(local, key, "email", back), F.substring(value, F.length(local) + 1, F.length(value)))
+    ).otherwise(_letters_and_digits(value, key, "token", back))
+
+
+def _number(value: Column, key: str, back: bool) -> Column:
+    """The pseudonym of a found number, or null if it is not valid."""
+    full = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    return (F.when(full(ADDRESS), F.when(F.forall(F.split(value, r"\."), lambda part: part.cast("int") < 256),
+                                         _address(value, key, back)))
+            .when(full(DATE), _date(value, key, back))
+            .when(full(PHONE), _phone(value, key, back))
+            .when(_luhn_sum(_digits(value)) % 10 == 0, _card(value, key, back)))
+
+
+def _printed_cards(text: Column) -> Column:
+    """Pattern of the valid cards that `text` holds in their usual groups; it matches nothing if there are none."""
+    found = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) for pattern in PRINTED))
+    return let(F.filter(found, lambda value: _luhn_sum(_digits(value)) % 10 == 0), lambda valid: F.when(
+        F.size(valid) == 0, "(?!)").otherwise(F.concat(
+            F.lit("(?<![0-9])(?:"), F.array_join(F.array_distinct(valid), "|"), F.lit(")(?![0-9])"))))
+
+
+def _replaced(text: Column, pattern: Column, change: Callable[[Column], Column],
+              rest: Callable[[Column], Column] | None = None) -> Column:
+    """Struct (text, n): `text` with `change` applied to all matches and `rest` to what lies between them.
+
+    A match that `change` has no value for stays. `rest` returns such a struct too.
+    """
+    def changed(value: Column) -> Column:
+        return let(F.coalesce(change(value), value), lambda new: F.struct(
+            new.alias("text"), (new != value).cast("bigint").alias("n")))
+
+    def joined(parts: Column) -> Column:
+        return F.struct(
+            F.array_join(F.transform(parts["between"], lambda part, i: F.concat(
+                part["text"], F.coalesce(F.get(parts["found"], i)["text"], F.lit("")))), "").alias("text"),
+            F.aggregate(F.concat(parts["between"], parts["found"]), F.lit(0).cast("bigint"),
+                        lambda total, part: total + part["n"]).alias("n"))
+
+    same = lambda part: F.struct(part.alias("text"), F.lit(0).cast("bigint").alias("n"))
+    return let(F.struct(F.transform(F.split(text, pattern, -1), rest or same).alias("between"),
+                        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), changed).alias("found")), joined)
 
 
 def pseudonymise(text: Column, key: str, back: bool = False) -> Column:
@@ -158,15 +202,13 @@ def pseudonymise(text: Column, key: str, back: bool = False) -> Column:
 
     Null stays null with no values; an empty text stays empty. `back` restores the originals.
     """
-    def replaced(found: Column) -> Column:
-        between = F.split(text, ANY, -1)
-        return let(F.transform(found, lambda value: _pseudonym(value, key, back)), lambda new: F.struct(
-            F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(new, i), F.lit("")))), "")
-            .alias("text"),
-            F.size(F.filter(new, lambda value, i: value != F.get(found, i))).cast("bigint").alias("n_values")))
-
+    numbers = lambda part: _replaced(part, F.lit(NUMBERS), lambda value: _number(value, key, back))
+    cards = lambda part: let(_printed_cards(part), lambda pattern: _replaced(
+        part, pattern, lambda value: _card(value, key, back), numbers))
+    done = _replaced(text, F.lit(WORDS), lambda value: _word(value, key, back), cards)
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("bigint").alias("n_values"))
-    return F.when(text.rlike("[0-9@]"), let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced)).otherwise(unchanged)
+    return F.when(text.rlike("[0-9@]"), let(done, lambda new: F.struct(
+        new["text"].alias("text"), new["n"].alias("n_values")))).otherwise(unchanged)
 
 
 def pseudonymise_documents(docs: DataFrame, key: str, column: str = "text") -> DataFrame:

@@ -205,6 +205,26 @@ def test_pseudonyms_keep_formats_and_can_be_restored(spark):
     assert {row["id"]: row["text"] for row in back.collect()} == dict(enumerate(texts))
 
 
+def _pseudonyms(spark, texts: list[str]) -> list[tuple[str, int, str]]:
+    """Text with pseudonyms, number of values, and the text restored from it."""
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    done = pseudonyms.pseudonymise_documents(frame, "key").withColumn(
+        "back", pseudonyms.pseudonymise(F.col("text"), "key", back=True)["text"])
+    return [(row["text"], row["n_values"], row["back"]) for row in done.orderBy("id").collect()]
+
+
+def test_values_next_to_other_digits_are_replaced(spark):
+    # Made-up personal data for the test.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 123", f"12 {card}", f"7 {card} 04 27", "4111111111111111 123", "212-555-0100 212-555-0199",
+             f"212-555-0100 {card}", f"{card} {card}"]
+    done = _pseudonyms(spark, texts)
+    assert [n for _, n, _ in done] == [1, 1, 1, 1, 2, 2, 2] and [back for *_, back in done] == texts
+    for text, (new, *_) in zip(texts, done, strict=True):
+        assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", text) and "1111 1111" not in new and "555-01" not in new
+    assert done[0][0].endswith(" 123") and done[1][0].startswith("12 ")
+
+
 def test_packing_fills_sequences_without_gaps(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
