@@ -13,6 +13,9 @@ check digit is right; phone numbers and dates come next, and cards in other grou
 | --- | --- | --- |
 | payment card | 13 to 19 digits with a right check digit | length, grouping, a right check digit |
 | phone number | ten digits in groups of 3, 3 and 4 | country code, punctuation |
+| other phone number | has a country code, or French, German or Spanish groups | country code, punctuation, zeros that begin a group |
+| social security number | digits in groups of 3, 2 and 4 | punctuation, zeros that begin a group |
+| bank account (IBAN) | length of its country, right check digits | country, grouping, right check digits |
 | IPv4 address | four numbers up to 255 | four numbers up to 255 |
 | date | exists in the calendar | notation, and the 400-year cycle it lies in |
 | e-mail address | has a local part and a domain | domain, and the kind of every character |
@@ -36,8 +39,30 @@ ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-]|\.[0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+
+# Where the groups of a number end because the next number begins.
+NEXT = (r"(?! (?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])|0[1-9][0-9]{1,4}[ /-][0-9]|0[1-9](?:[ .-][0-9]{2}){4}))")
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+GROUPED = "|".join((
+    r"\+3[34][ .-]?(?:\(0\)[ .-]?)?[0-9](?:[ .-]?[0-9]){8}(?![0-9])",                      # +34 612 345 678
+    COUNTRY_CODE + rf"(?:{NEXT}[ ./()-]{{0,2}}[0-9]){{6,12}}(?![0-9])",                     # +49 30 1234567
+    r"(?<![0-9])0[1-9](?:[ .-][0-9]{2}){4}(?![0-9])",                                       # 06 12 34 56 78
+    r"(?<![0-9])\(?0[1-9][0-9]{1,4}\)?[ /-]{1,3}[0-9]{5,9}(?:-[0-9]{1,4})?(?![0-9])",       # 030 1234567
+    rf"(?<![0-9])\(?0[1-9][0-9]{{1,4}}\)?[ /-]{{1,3}}[0-9]{{2,4}}(?:{NEXT}[ -][0-9]{{2,4}}){{1,3}}(?![0-9])",
+    r"(?<![0-9])[6-9][0-9]{2}[ -](?:[0-9]{3}[ -][0-9]{3}|[0-9]{2}[ -][0-9]{2}[ -][0-9]{2})(?![0-9])",   # 612 345 678
+    r"(?<![0-9])[6-9][0-9] [0-9]{3} [0-9]{2} [0-9]{2}(?![0-9])",                            # 91 234 56 78
+    r"(?<![0-9])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])"))                                # 123-45-6789
 WORDS = "|".join((EMAIL, TOKEN))
-NUMBERS = "|".join((ADDRESS, DATE, PHONE, CARD))
+NUMBERS = "|".join((ADDRESS, DATE, PHONE, GROUPED, CARD))
+
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = r"(?<![\p{L}0-9])(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()) + r")(?![\p{L}0-9])"
 
 # Cards as they are printed, found from every group of digits on; the shorter ones go first.
 PRINTED = tuple(rf"(?<![0-9])(?=({groups})(?![0-9]))" for groups in (
@@ -124,6 +149,42 @@ def _phone(value: Column, key: str, back: bool) -> Column:
                     _by_character(national, first, size, key, "phone", back))
 
 
+def _grouped(value: Column, key: str, back: bool) -> Column:
+    """Digits are permuted after the country code, so that each group still begins as its pattern asks."""
+    national = F.regexp_replace(value, f"^{COUNTRY_CODE}", "")
+    before = lambda i, k: F.when(i >= k, F.substring(national, i - k + 1, F.lit(1))).otherwise("")
+    begins = lambda i: ~before(i, 1).rlike("[0-9]")
+    second = lambda i: (before(i, 1) == "0") & ~before(i, 2).rlike("[0-9]")
+    first = lambda c, i: (F.when(~c.rlike("[0-9]") | ((begins(i) | second(i)) & (c == "0")), F.ascii(c))
+                          .when(begins(i), F.when(c < "6", 49).otherwise(54)).when(second(i), 49).otherwise(48))
+    size = lambda c, i: (F.when(~c.rlike("[0-9]") | ((begins(i) | second(i)) & (c == "0")), 1)
+                         .when(begins(i), F.when(c < "6", 5).otherwise(4)).when(second(i), 9).otherwise(10))
+    return F.concat(F.substring(value, F.lit(1), F.length(value) - F.length(national)),
+                    _by_character(national, first, size, key, "grouped", back))
+
+
+def _account_rest(value: Column) -> Column:
+    """An IBAN, its first four characters moved to the end and letters read as 10 to 35, modulo 97."""
+    plain = F.regexp_replace(value, " ", "")
+    moved = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97))
+
+
+def _is_account(value: Column) -> Column:
+    return value.rlike(f"^{IBAN}$") & F.substring(value, 3, 2).between("02", "98") & (_account_rest(value) == 1)
+
+
+def _account(value: Column, key: str, back: bool) -> Column:
+    """Letters and digits after the check digits are permuted, and the check digits made right."""
+    first = lambda c, i: F.when(c.rlike("[0-9]"), 48).when(c.rlike("[A-Z]"), 65).otherwise(F.ascii(c))
+    size = lambda c, i: F.when(c.rlike("[0-9]"), 10).when(c.rlike("[A-Z]"), 26).otherwise(1)
+    country = F.substring(value, 1, 2)
+    return let(_by_character(F.substring(value, F.lit(5), F.length(value)), first, size, key, "account", back),
+               lambda rest: F.concat(country, F.lpad((98 - _account_rest(F.concat(country, F.lit("00"), rest))).cast(
+                   "string"), 2, "0"), rest))
+
+
 def _address(value: Column, key: str, back: bool) -> Column:
     cells = F.transform(F.split(value, r"\."), lambda part: _cell(part, 256))
     return F.array_join(F.transform(permute(cells, key, "address", back), lambda cell: cell["value"].cast("string")), ".")
@@ -150,11 +211,11 @@ def _digits(value: Column) -> Column:
 
 
 def _word(value: Column, key: str, back: bool) -> Column:
-    """The pseudonym of an e-mail address or access token."""
+    """The pseudonym of an e-mail address, access token or bank account without spaces."""
     local = F.substring_index(value, "@", 1)
     return F.when(value.contains("@"), F.concat(
         _letters_and_digits(local, key, "email", back), F.substring(value, F.length(local) + 1, F.length(value)))
-    ).otherwise(_letters_and_digits(value, key, "token", back))
+    ).when(_is_account(value), _account(value, key, back)).otherwise(_letters_and_digits(value, key, "token", back))
 
 
 def _number(value: Column, key: str, back: bool) -> Column:
@@ -164,13 +225,16 @@ def _number(value: Column, key: str, back: bool) -> Column:
                                          _address(value, key, back)))
             .when(full(DATE), _date(value, key, back))
             .when(full(PHONE), _phone(value, key, back))
+            .when(full(GROUPED), _grouped(value, key, back))
             .when(_luhn_sum(_digits(value)) % 10 == 0, _card(value, key, back)))
 
 
-def _printed_cards(text: Column) -> Column:
-    """Pattern of the valid cards that `text` holds in their usual groups; it matches nothing if there are none."""
+def _accounts_and_cards(text: Column) -> Column:
+    """Pattern of the valid IBANs and cards that `text` holds in their usual groups; matches nothing if there are none."""
     found = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) for pattern in PRINTED))
-    return let(F.filter(found, lambda value: _luhn_sum(_digits(value)) % 10 == 0), lambda valid: F.when(
+    accounts = F.filter(F.regexp_extract_all(text, F.lit(IBAN), F.lit(0)), _is_account)
+    cards = F.filter(found, lambda value: _luhn_sum(_digits(value)) % 10 == 0)
+    return let(F.concat(accounts, cards), lambda valid: F.when(
         F.size(valid) == 0, "(?!)").otherwise(F.concat(
             F.lit("(?<![0-9])(?:"), F.array_join(F.array_distinct(valid), "|"), F.lit(")(?![0-9])"))))
 
@@ -203,8 +267,8 @@ def pseudonymise(text: Column, key: str, back: bool = False) -> Column:
     Null stays null with no values; an empty text stays empty. `back` restores the originals.
     """
     numbers = lambda part: _replaced(part, F.lit(NUMBERS), lambda value: _number(value, key, back))
-    cards = lambda part: let(_printed_cards(part), lambda pattern: _replaced(
-        part, pattern, lambda value: _card(value, key, back), numbers))
+    checked = lambda value: F.when(value.rlike("^[A-Z]"), _account(value, key, back)).otherwise(_card(value, key, back))
+    cards = lambda part: let(_accounts_and_cards(part), lambda pattern: _replaced(part, pattern, checked, numbers))
     done = _replaced(text, F.lit(WORDS), lambda value: _word(value, key, back), cards)
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("bigint").alias("n_values"))
     return F.when(text.rlike("[0-9@]"), let(done, lambda new: F.struct(

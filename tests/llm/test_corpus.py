@@ -225,6 +225,25 @@ def test_values_next_to_other_digits_are_replaced(spark):
     assert done[0][0].endswith(" 123") and done[1][0].startswith("12 ")
 
 
+def test_numbers_of_other_countries_are_replaced(spark):
+    # Made-up personal data for the test.
+    values = ["06 12 34 56 78", "+49 30 1234567", "+34 612 345 678", "+33 (0)6 12 34 56 78", "0171 123 4567", "(030) 1234567",
+              "612 345 678", "91 234 56 78", "123-45-6789", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+              "NL91 ABNA 0417 1643 00"]
+    texts = [f"see {value}, please" for value in values] + [
+        "+34 612 345 678 212-555-0100", "0171 123 4567 0172 765 4321", "DE89 3704 0044 0532 0130 00 4111 1111 1111 1111",
+        "DE88 3704 0044", "in 2024 or 1999, 12 of 345"]
+    done = _pseudonyms(spark, texts)
+    assert [(text, n) for text, (_, n, _) in zip(texts, done, strict=True)] == list(zip(
+        texts, [1] * len(values) + [2, 2, 2, 0, 0], strict=True))
+    assert [back for *_, back in done] == texts
+    for text, (new, *_) in zip(texts, done, strict=True):
+        assert re.sub("[0-9]", "0", re.sub("[A-Z]", "A", new)) == re.sub("[0-9]", "0", re.sub("[A-Z]", "A", text))
+    for new, *_ in done[9:12]:
+        account = new[4:-8].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_packing_fills_sequences_without_gaps(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
