@@ -3,9 +3,11 @@
 A page is read as a stream of tags and text and cut into lines at block tags. Navigation,
 adverts, forms, scripts and reader comments are named as such by their tags, roles or class
 names and never become lines. Lines with much text and few tags are content: their ratios are
-smoothed with a Gaussian over neighbouring lines and split into two clusters. The container
-that holds most of the upper cluster's text is the article, and all its lines are kept, so
-short headings and last lines inside it stay.
+smoothed with a Gaussian over neighbouring lines and split into two clusters. An element named
+article or main that holds most of the upper cluster's text is the article. Other pages may
+divide theirs unevenly, so there it is the smallest container with all of that text and the
+headings around it. All lines of the article are kept, so short ones inside it stay; only lines
+that are links go if they lie outside the part with most of the text.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article body div main section td".split())
 OMITTED = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
@@ -39,24 +42,39 @@ SPACE = re.compile(r"\s+")
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, container) for every line of a page."""
+    """Collects (text, tags, container, innermost tag around its end) for every line of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, str]] = []
         self.parents = {0: 0}               # of containers
         self.articles: set[int] = set()
         self._open: list[tuple[str, bool, int]] = []   # tag, whether its content is omitted, container
         self._text: list[str] = []
+        self._last = ""                     # tag around the last text
         self._tags = 0
 
     def _here(self) -> tuple[bool, int]:
         return self._open[-1][1:] if self._open else (False, 0)
 
+    def inside(self, container: int) -> list[bool]:
+        """Whether each line lies in a container; 0 is the whole page."""
+        found = {container}
+        for child, parent in self.parents.items():
+            if parent in found:
+                found.add(child)
+        return [own in found for _, _, own, _ in self.lines]
+
+    def nearest(self, container: int, wanted: set[int]) -> int:
+        """The first of the `wanted` containers from this one outwards."""
+        while container not in wanted:
+            container = self.parents[container]
+        return container
+
     def break_line(self) -> None:
         text = SPACE.sub(" ", "".join(self._text)).strip()
         if text:
-            self.lines.append((text, self._tags, self._here()[1]))
+            self.lines.append((text, self._tags, self._here()[1], self._last))
             self._tags = 0
         self._text.clear()
 
@@ -106,6 +124,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._here()[0]:
             self._text.append(data)
+            if self._open and not data.isspace():
+                self._last = self._open[-1][0]
 
 
 def smoothed(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -139,21 +159,27 @@ def main_text(html: str) -> str:
     if not page.lines:
         return ""
     sizes = np.array([len(text) for text, *_ in page.lines])
-    ratios = smoothed(sizes / np.array([max(tags, 1) for _, tags, _ in page.lines]))
+    ratios = smoothed(sizes / np.array([max(tags, 1) for _, tags, *_ in page.lines]))
     upper = ratios >= content_threshold(ratios)
     mass: Counter[int] = Counter()
-    for (_, _, container), size, chosen in zip(page.lines, sizes.tolist(), upper, strict=True):
+    for (_, _, container, _), size, chosen in zip(page.lines, sizes.tolist(), upper, strict=True):
         while chosen and container:
             mass[container] += size
             container = page.parents[container]
-    # The smallest container with most of the content; an element named article or main goes first.
     total = int(sizes[upper].sum())
-    best = [c for c in sorted(page.articles) if 2 * mass[c] > total][:1] or [c for c in sorted(mass) if 2 * mass[c] > total][-1:]
-    inside = set(best)
-    for container in sorted(page.parents):
-        if page.parents[container] in inside:
-            inside.add(container)
-    return "\n".join(text for text, _, container in page.lines if not best or container in inside)
+    best = [c for c in sorted(page.articles) if 2 * mass[c] > total][:1]
+    if best:
+        return "\n".join(text for (text, *_), own in zip(page.lines, page.inside(best[0]), strict=True) if own)
+    core = max((c for c in mass if 2 * mass[c] > total), default=0)
+    around, article = {0}, core
+    while core and article:
+        around.add(article)
+        article = page.parents[article]
+    content = [c for (_, _, c, tag), chosen in zip(page.lines, upper.tolist(), strict=True)
+               if chosen or tag == "h1" or (tag in HEADINGS and c in around)]
+    article = min((page.nearest(c, around) for c in {*content, core}), default=0)
+    return "\n".join(text for (text, _, _, tag), own, main in zip(
+        page.lines, page.inside(article), page.inside(core), strict=True) if main or (own and tag != "a"))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -292,6 +292,13 @@ def test_page_text_is_the_article():
     assert html_text.main_text("") == "" and html_text.main_text("plain") == "plain"
 
 
+def test_page_text_has_all_sections_of_an_uneven_article():
+    long, short = ("The words of this paragraph go on for quite a while. " * n for n in (12, 2))
+    page = f"""<body><div><a href="/">Home</a></div><div><h1>Heading</h1><div><p>{short}</p></div>
+      <div><div><p>{long}</p></div></div><p>{short}</p></div></body>"""
+    assert html_text.main_text(page) == "\n".join(("Heading", short.strip(), long.strip(), short.strip()))
+
+
 def test_context_model_sums_to_one_and_prefers_its_language(docs, nothing):
     texts = [b"abracadabra", b"abba"]
     codes, counts = np.unique(np.concatenate([ppm.gram_codes(text) for text in texts]), return_counts=True)
