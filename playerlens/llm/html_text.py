@@ -38,24 +38,55 @@ OMITTED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|"
     r"login|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notices?|pager|pagination|popup|promo(?:tion)?|related|"
     r"replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Class names that say what an element has or lacks, not what it is.
+DESCRIBING_NAMES = re.compile(r"(?:^|[_-])(?:with|without|has|no|not|hide|show)[_-]|[_-]free$", re.IGNORECASE)
+# Names that page builders also give to what surrounds the article.
+LAYOUT_NAMES = frozenset("banner masthead notice notices promo promotion related share sharing sidebar social toolbar widget".split())
 SPACE = re.compile(r"\s+")
 
 
+def omitted_names(names: str) -> set[str]:
+    """The words in class names and ids that mark an element as not part of the article."""
+    if not OMITTED_NAMES.search(names):
+        return set()
+    return {found[0].strip(" \t\r\n\f_-").lower() for name in names.split() if not DESCRIBING_NAMES.search(name)
+            for found in OMITTED_NAMES.finditer(name)}
+
+
 class PageLines(HTMLParser):
     """Collects (text, tags, container, innermost tag around its end) for every line of a page."""
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self._kept = kept                   # elements with layout names that are read all the same
+        self._layouts = [0]                 # the element with a layout name around each such element
+        self._places = [0]                  # the container around each of them
+        self._unread: Counter[int] = Counter()   # characters left out for the innermost of them only
         self.lines: list[tuple[str, int, int, str]] = []
         self.parents = {0: 0}               # of containers
         self.articles: set[int] = set()
-        self._open: list[tuple[str, bool, int]] = []   # tag, whether its content is omitted, container
+        # tag, whether its content is omitted, container, element with a layout name around it if that is why
+        self._open: list[tuple[str, bool, int, int]] = []
         self._text: list[str] = []
         self._last = ""                     # tag around the last text
         self._tags = 0
 
-    def _here(self) -> tuple[bool, int]:
-        return self._open[-1][1:] if self._open else (False, 0)
+    def _here(self) -> tuple[bool, int, int]:
+        return self._open[-1][1:] if self._open else (False, 0, 0)
+
+    def main_layouts(self) -> frozenset[int]:
+        """Omitted elements with layout names that hold most of the page's text.
+
+        On pages with an article, they must lie in it: a sidebar may be longer than a short article.
+        """
+        places = set(self.parents) if not self.articles else {
+            container for container in self.parents if self.nearest(container, self.articles | {0})}
+        sizes = Counter(self._unread)
+        for element in range(len(self._layouts) - 1, 0, -1):
+            sizes[self._layouts[element]] += sizes[element]
+        total = sizes[0] + sum(len(text) for text, *_ in self.lines)
+        return frozenset(element for element, size in sizes.items() if element and 2 * size > total
+                         and self._places[element] in places)
 
     def inside(self, container: int) -> list[bool]:
         """Whether each line lies in a container; 0 is the whole page."""
@@ -91,19 +122,28 @@ class PageLines(HTMLParser):
                 self._open.pop()
             if self._open and self._open[-1][0] == "p":
                 self._open.pop()
-        omitted, container = self._here()
+        omitted, container, layout = self._here()
         named = dict(attrs) if attrs else {}
         inside = any(name in ("article", "main") for name, *_ in self._open) if tag == "header" else False
-        omitted = (omitted or tag in OMITTED or (tag == "header" and not inside) or "hidden" in named
-                   or (named.get("role") or "").lower() in OMITTED_ROLES
-                   or (tag not in ("html", "body", "article", "main")
-                       and bool(OMITTED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}"))))
+        if not omitted or layout:
+            if (tag in OMITTED or (tag == "header" and not inside) or "hidden" in named
+                    or (named.get("role") or "").lower() in OMITTED_ROLES):
+                omitted, layout = True, 0
+            elif named and tag not in ("html", "body", "article", "main"):
+                names = omitted_names(f"{named.get('class') or ''} {named.get('id') or ''}")
+                if names - LAYOUT_NAMES:
+                    omitted, layout = True, 0
+                elif names:
+                    self._layouts.append(layout)
+                    self._places.append(container)
+                    if omitted or len(self._layouts) - 1 not in self._kept:
+                        omitted, layout = True, len(self._layouts) - 1
         if tag in CONTAINERS:
             self.parents[len(self.parents)] = container
             container = len(self.parents) - 1
             if tag in ("article", "main") and not omitted:
                 self.articles.add(container)
-        self._open.append((tag, omitted, container))
+        self._open.append((tag, omitted, container, layout))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -122,7 +162,10 @@ class PageLines(HTMLParser):
                 break                       # an end tag does not close what lies around its container
 
     def handle_data(self, data: str) -> None:
-        if not self._here()[0]:
+        omitted, _, layout = self._here()
+        if layout:
+            self._unread[layout] += len(data.strip())
+        if not omitted:
             self._text.append(data)
             if self._open and not data.isspace():
                 self._last = self._open[-1][0]
@@ -150,12 +193,20 @@ def content_threshold(values: np.ndarray) -> float:
     return float((low + high) / 2)
 
 
-def main_text(html: str) -> str:
-    """The lines of the page's article, joined by line feeds; empty if the page has no text."""
-    page = PageLines()
+def read_page(html: str, kept: frozenset[int] = frozenset()) -> PageLines:
+    page = PageLines(kept)
     page.feed(html)
     page.close()
     page.break_line()
+    return page
+
+
+def main_text(html: str) -> str:
+    """The lines of the page's article, joined by line feeds; empty if the page has no text."""
+    page = read_page(html)
+    main = page.main_layouts()
+    if main:
+        page = read_page(html, main)
     if not page.lines:
         return ""
     sizes = np.array([len(text) for text, *_ in page.lines])

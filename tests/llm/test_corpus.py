@@ -299,6 +299,16 @@ def test_page_text_has_all_sections_of_an_uneven_article():
     assert html_text.main_text(page) == "\n".join(("Heading", short.strip(), long.strip(), short.strip()))
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "no-sidebar", "has-banner", "ad-free", "text-widget", "widget social"])
+def test_page_text_is_kept_in_containers_named_after_their_layout(name):
+    story = "The words of this paragraph go on for quite a while."
+    page = f"""<body><div class="sidebar">Other news</div><div class="{name}"><div class="widget"><article><p>{story}</p></article>
+      </div><div class="comments"><p>{story * 9}</p></div></div><div class="ad">Buy now</div></body>"""
+    assert html_text.main_text(page) == story
+    assert html_text.main_text('<body><div class="ad">Buy now</div></body>') == ""
+    assert html_text.main_text(f'<article><p>Short.</p></article><div class="sidebar">{story}</div>') == "Short."
+
+
 def test_context_model_sums_to_one_and_prefers_its_language(docs, nothing):
     texts = [b"abracadabra", b"abba"]
     codes, counts = np.unique(np.concatenate([ppm.gram_codes(text) for text in texts]), return_counts=True)
