@@ -32,6 +32,7 @@ CONTAINERS = frozenset("article body div main section td".split())
 OMITTED = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
+CLOSING = (BLOCKS | OMITTED) - {"p"}        # their end tags also end containers left open inside
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OMITTED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 OMITTED_NAMES = re.compile(
@@ -158,8 +159,8 @@ class PageLines(HTMLParser):
             if self._open[place][0] == tag:
                 del self._open[place:]
                 break
-            if self._open[place][0] in CONTAINERS and tag not in CONTAINERS:
-                break                       # an end tag does not close what lies around its container
+            if self._open[place][0] in CONTAINERS and (tag not in CLOSING):
+                break                       # ends of paragraphs and inline tags do not close what lies around their container
 
     def handle_data(self, data: str) -> None:
         omitted, _, layout = self._here()

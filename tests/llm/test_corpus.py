@@ -309,6 +309,13 @@ def test_page_text_is_kept_in_containers_named_after_their_layout(name):
     assert html_text.main_text(f'<article><p>Short.</p></article><div class="sidebar">{story}</div>') == "Short."
 
 
+@pytest.mark.parametrize("tag", ["nav", "header", "footer", "form", "aside"])
+def test_omitted_elements_end_with_containers_left_open_inside(tag):
+    story = "<p>The words of this paragraph go on for quite a while.</p>"
+    assert html_text.main_text(f"<body><{tag}><div>Menu</{tag}><article>{story}</article></body>") == story[3:-4]
+    assert html_text.main_text(f"<body><p><div>{story}</p></span>{story}</div></body>") == f"{story[3:-4]}\n{story[3:-4]}"
+
+
 def test_context_model_sums_to_one_and_prefers_its_language(docs, nothing):
     texts = [b"abracadabra", b"abba"]
     codes, counts = np.unique(np.concatenate([ppm.gram_codes(text) for text in texts]), return_counts=True)
