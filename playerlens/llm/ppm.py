@@ -8,7 +8,8 @@ Below the empty context all unseen bytes are equally likely.
 
 The probability of a byte depends on it and the five before it only. So the trie is never
 needed in one place: each block of documents gets the scores of the six-byte strings, and the
-counts of the words, that occur in it.
+counts of the words, that occur in it. Blocks are cut by the size of their text as it is read,
+so none outgrows a task, whatever the ids are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from playerlens.session import ship_package
 ORDER = 5                 # bytes of the longest context
 START = b"\n" * ORDER     # stands before every text
 END = b"\xff"             # ends every text; UTF-8 never contains it
-BLOCK_BYTES = 32 << 20    # text that one task scores at a time
+BLOCK_BYTES = 32 << 20    # text that one task scores at a time; a longer text is a block of its own
 
 
 def gram_codes(text: bytes) -> np.ndarray:
@@ -90,6 +92,26 @@ def _keys(texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return ([word_hashes([*text.split(), b""]).view(np.int64) for text in texts], [gram_codes(text) for text in texts])
 
 
+def in_blocks(texts: DataFrame, limit: int = BLOCK_BYTES) -> DataFrame:
+    """`texts` with a column block: successive rows of a partition with up to `limit` bytes of text.
+
+    Another run may read the rows in another order, so store the result before using it twice.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, filled = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            blocks = []
+            for size in pa.compute.binary_length(batch.column("text")).to_pylist():
+                if filled and filled + (size or 0) > limit:
+                    block, filled = block + 1, 0
+                filled += size or 0
+                blocks.append(block)
+            yield batch.append_column("block", pa.array(blocks, pa.int64()))
+
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in texts.dtypes)
+    return texts.mapInArrow(cut, f"{kinds}, block bigint")
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word and code of a block occurs in its training texts."""
     for batch in batches:
@@ -136,14 +158,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     staging = Staging(spark, "partial-matching")
-    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.min("doc_id").alias("low"),
-                    F.max("doc_id").alias("high")).first()
-    # Neighbouring ids mostly lie in one file, so a block's counts come from few tasks.
-    blocks = -(-(size["bytes"] or 1) // BLOCK_BYTES)
-    width = max(1, ((size["high"] or 0) - (size["low"] or 0)) // blocks + 1)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
-                        F.coalesce(training, F.lit(False)).alias("training"),
-                        F.coalesce(F.floor(F.col("doc_id") / width), F.lit(0)).cast("bigint").alias("block"))
+    texts = staging.table(in_blocks(docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))))
     counted = staging.table(texts.mapInArrow(_counted, "block bigint, is_word boolean, key bigint, n bigint"))
 
     totals = counted.groupBy("is_word", "key").agg(F.sum("n").alias("n"))

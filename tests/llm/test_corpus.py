@@ -333,6 +333,14 @@ def test_context_model_sums_to_one_and_prefers_its_language(docs, nothing):
     assert rows[38]["n_tokens"] == 1 and ppm.score_documents(nothing, F.lit(True)).count() == 0
 
 
+def test_blocks_are_bounded_whatever_the_ids_are(spark):
+    ids = [*range(40), 1 << 60, *[None] * 40, *((3 << 33) + i for i in range(40))]
+    texts = spark.createDataFrame([(i, "é" * 50) for i in ids], "doc_id long, text string").repartition(3)
+    blocks = ppm.in_blocks(texts, 1000).groupBy("block").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
+    assert max(row["bytes"] for row in blocks) <= 1000 and sum(row["bytes"] for row in blocks) == 100 * len(ids)
+    assert len(blocks) <= len(ids) / 10 + 3
+
+
 def test_fingerprints_follow_edits_and_order(docs, nothing, spark):
     rows = {row["doc_id"]: row for row in order_minhash.compare_with_edits(docs).collect()}
     order = sorted(TEXTS, reverse=True)
