@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerlens.llm import (html_text, near_dedup, order_minhash, packing, ppm, pseudonyms, quality_rules,
-                            string_dedup, window_dedup, word_bpe)
+from playerlens.llm import (curriculum, html_text, near_dedup, order_minhash, packing, ppm, pseudonyms, quality_rules,
+                            string_dedup, token_alignment, window_dedup, word_bpe)
 
 KEY_SETTING = "spark.playerlens.pseudonymKey"
 
@@ -83,3 +83,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-sensitive fingerprints of every document and of an edited form of it."""
     return order_minhash.compare_with_edits(_documents(spark, data_dir))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix of all sources by changing weights takes, and when."""
+    return curriculum.mix_sources(_documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each document."""
+    return token_alignment.align_documents(_documents(spark, data_dir), _tokenizer_file(spark, "byte_bpe_50k.tiktoken"),
+                                           _tokenizer_file(spark, "piece_bpe_32k.model"))

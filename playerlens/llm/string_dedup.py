@@ -200,8 +200,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character of which only some bytes are left goes as a whole, and so do replacement
     characters in texts that lose something.
     """
-    left = remove_repeats(docs).where("kept is not null").select(
-        F.col("doc_id").alias("_id"), "kept").dropDuplicates(["_id"])
-    return docs.join(left, docs["doc_id"] == F.col("_id"), "left").withColumn(
-        "text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(
-            F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))).select(docs.columns)
+    left = remove_repeats(docs).where("kept is not null").select("doc_id", "kept").dropDuplicates(["doc_id"])
+    text = F.when(F.col("left.kept").isNull(), F.col("docs.text")).otherwise(
+        F.regexp_replace(F.make_valid_utf8(F.col("left.kept").cast("string")), "\ufffd", ""))
+    return docs.alias("docs").join(left.alias("left"), F.col("docs.doc_id") == F.col("left.doc_id"), "left").select(
+        [text.alias(name) if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns])

@@ -110,10 +110,12 @@ def _runs(batches: Iterator[pa.RecordBatch], rule: Passage, buckets: int) -> Ite
         for text in batch.column("text").cast(pa.binary()).to_pylist():
             places, hashes = smallest_runs(rule.units(text)[0], rule)
             found.append(np.unique(hashes[places[np.append(True, places[1:] != places[:-1])]]) if len(places) else hashes[:0])
-        keys, docs = np.concatenate(found), np.repeat(ids, [len(own) for own in found])
+        keys, docs = np.concatenate([np.empty(0, np.uint64), *found]), np.repeat(ids, [len(own) for own in found])
+        if not len(keys):    # every text is shorter than a window
+            continue
         order = np.argsort(keys, kind="stable")
         keys, docs = keys[order], docs[order]
-        first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        first = np.append(True, keys[1:] != keys[:-1])
         several = np.diff(np.append(np.flatnonzero(first), len(keys))) > 1
         shared = np.repeat(several, np.diff(np.append(np.flatnonzero(first), len(keys))))
         owners, lists = _by_document(docs[shared], keys[shared])
