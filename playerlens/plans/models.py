@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from dataclasses import astuple, dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerlens.functions.time import as_date, yyyymm
-from playerlens.operators import evaluation, lasso, modeling, trees
+from playerlens.operators import boosting, evaluation, growth_search, lasso, modeling, trees
 from playerlens.operators.encoding import (
     apply_encoders, design_frame, fit_minmax, fit_target_encoders, log_target, minmax_scaled,
 )
@@ -169,6 +172,30 @@ def default_model_dir(spark: SparkSession) -> str:
     return output_path(spark, "models", "revenue")
 
 
+@dataclass
+class MonthlySets:
+    """Training rows of every predicted month and the players of its weeks, encoded by that month's encoders."""
+
+    months: list[dt.date]
+    training: DataFrame      # account_id, model_month, features, label
+    weeks: DataFrame         # account_id, week_start, model_month, features, label
+    encoders: dict[dt.date, DataFrame]
+
+
+def _monthly_sets(current: DataFrame, first, last) -> MonthlySets:
+    months = sorted({dt.date(m.year, m.month, 1) for m in evaluation.mondays(first, last)})
+    rows = evaluation.training_rows(current, months).cache()
+    tests = evaluation.test_weeks(current, first, last)
+    encoders, training, weeks = {}, [], []
+    for month in months:
+        train_m = rows.filter(F.col("model_month") == F.lit(month))
+        encoders[month] = fit_target_encoders(train_m).cache()
+        training.append(design_frame(train_m, encoders[month], keep=("account_id", "model_month")))
+        weeks.append(design_frame(tests.filter(F.col("model_month") == F.lit(month)), encoders[month],
+                                  keep=("account_id", "week_start", "model_month")))
+    return MonthlySets(months, reduce(DataFrame.unionByName, training).cache(), reduce(DataFrame.unionByName, weeks), encoders)
+
+
 def lasso_monthly_backtest(spark: SparkSession, data_dir: str, first=FIRST_MONDAY, last=LAST_MONDAY,
                            repeats: int = modeling.REPEATS, out_dir: str | None = None) -> DataFrame:
     """Walk-forward weekly backtest: one Lasso model per month, trained ten to seven months back.
@@ -177,32 +204,14 @@ def lasso_monthly_backtest(spark: SparkSession, data_dir: str, first=FIRST_MONDA
     window holds it, encoders are fitted per month, and the penalty search and fits run on
     moments keyed by month, so the whole backtest is a fixed number of Spark jobs.
     """
-    current = _current(spark, data_dir)
-    months = sorted({dt.date(m.year, m.month, 1) for m in evaluation.mondays(first, last)})
-    rows = evaluation.training_rows(current, months).cache()
-    designs = []
-    encoders = {}
-    for m in months:
-        train_m = rows.filter(F.col("model_month") == F.lit(m)).drop("model_month")
-        enc = fit_target_encoders(train_m).cache()
-        encoders[m] = enc
-        designs.append(design_frame(train_m, enc).withColumn("model_month", F.lit(m)))
-    design = designs[0]
-    for d in designs[1:]:
-        design = design.unionByName(d)
-    design = design.cache()
-    searched = modeling.search_penalty(design, ["model_month"], repeats)
+    sets = _monthly_sets(_current(spark, data_dir), first, last)
+    searched = modeling.search_penalty(sets.training, ["model_month"], repeats)
     alphas = searched.groupBy("model_month").agg(F.avg("best_alpha").alias("alpha"))
-    coefs = modeling.fit_lasso_by_key(design, "model_month", alphas)
-    tests = evaluation.test_weeks(current, first, last)
-    scored = None
-    for m in months:
-        week_rows = tests.filter(F.col("model_month") == F.lit(m))
-        pred = lasso.linear_prediction(coefs[m])
-        part = design_frame(week_rows, encoders[m], keep=("account_id", "week_start", "model_month")).select(
-            "account_id", "week_start", "model_month", "label", pred.alias("pred"))
-        scored = part if scored is None else scored.unionByName(part)
-    weekly = scored.groupBy("week_start", "model_month").agg(
+    coefs = modeling.fit_lasso_by_key(sets.training, "model_month", alphas)
+    pred = F.lit(None).cast("double")
+    for m, c in coefs.items():
+        pred = F.when(F.col("model_month") == F.lit(m), lasso.linear_prediction(c)).otherwise(pred)
+    weekly = sets.weeks.withColumn("pred", pred).groupBy("week_start", "model_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"), F.sum("label").alias("true_revenue"),
         F.sum("pred").alias("pred_revenue"))
     report = weekly.select("week_start", yyyymm(F.col("model_month")).alias("model_month"), "accounts",
@@ -210,14 +219,13 @@ def lasso_monthly_backtest(spark: SparkSession, data_dir: str, first=FIRST_MONDA
                            evaluation.ape(F.col("pred_revenue"), F.col("true_revenue")).alias("pred_ape"))
     target = out_dir or output_path(spark, "reports", "lasso_backtest")
     reports.write_csv(report, os.path.join(target, "weekly"))
-    for m in months:
+    for m in sorted(coefs):
         c = spark.createDataFrame(list(coefs[m].items()), "feature string, coefficient double")
         c.write.mode("overwrite").parquet(os.path.join(target, "models", f"{m:%Y%m}", "coefficients"))
-        encoders[m].write.mode("overwrite").parquet(os.path.join(target, "models", f"{m:%Y%m}", "encoders"))
+        sets.encoders[m].write.mode("overwrite").parquet(os.path.join(target, "models", f"{m:%Y%m}", "encoders"))
     return spark.read.option("header", True).schema(report.schema).csv(os.path.join(target, "weekly"))
 
 
-
 def boosted_tree_fit(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last=TRAIN_LAST,
                      score_first=SCORE_FIRST, score_last=SCORE_LAST, params: trees.TreeParams = trees.TreeParams(),
                      seed: int = 42) -> DataFrame:
@@ -229,11 +237,31 @@ def boosted_tree_fit(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last
 
 
 def boosted_tree_search(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last=TRAIN_LAST,
-                        trials: int = 50, seed: int = 42) -> DataFrame:
+                        trials: int = 50, seed: int = 42, log_dir: str | None = None) -> DataFrame:
     """Random search of tree settings by ten-fold cross-validated squared error."""
+    return _searched_settings(spark, data_dir, first, last, trials, seed, log_dir, random_trials=trials)
+
+
+def boosted_tree_search_budget(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last=TRAIN_LAST,
+                               trials: int = 50, seed: int = 42, log_dir: str | None = None) -> DataFrame:
+    """Search of tree settings in which later trials learn from earlier ones; every trial and the best one.
+
+    With `log_dir` a search that was stopped goes on from the trials finished there.
+    """
+    return _searched_settings(spark, data_dir, first, last, trials, seed, log_dir, random_trials=10)
+
+
+def _searched_settings(spark, data_dir, first, last, trials, seed, log_dir, random_trials) -> DataFrame:
     _, design = _design(spark, data_dir, first, last)
-    table, _ = trees.search(design, trials, seed)
-    return table
+    log = log_dir or output_path(spark, "searches", uuid.uuid4().hex)
+    with boosting.prepared(assign_folds(design, 10, seed).withColumn("group", F.lit(0))) as rows:
+        tried = growth_search.search(rows, log, trials, 10, seed, random_trials).get(0, [])
+    best = growth_search.best_of(tried) if tried else None
+    names = [r.name for r in growth_search.RANGES]
+    return spark.createDataFrame(
+        [(i + 1, *(getattr(growth, name) for name in names), error, i == best) for i, (growth, error) in enumerate(tried)],
+        "trial int, trees int, learning_rate double, max_depth int, min_rows int, subsample double, feature_subsample double, "
+        "min_gain double, cv_mse double, best boolean")
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str, first=TRAIN_FIRST, last=TRAIN_LAST,
@@ -248,67 +276,78 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, first=TRAIN_FIRS
     return ranked
 
 
-def tree_model_backtest(spark: SparkSession, data_dir: str, first=FIRST_MONDAY, last=LAST_MONDAY,
-                        params: trees.TreeParams | None = None, trials: int = 50, seed: int = 42,
-                        out_dir: str | None = None) -> DataFrame:
-    """Walk-forward weekly backtest of boosted trees against the ratio baseline.
+# Settings found for the game's players, used where a backtest does not search its own.
+FOUND_GROWTH = boosting.Growth(trees=581, learning_rate=0.028958, max_depth=5, min_rows=200, subsample=0.730391,
+                               feature_subsample=0.525772, min_gain=10.797854, l1=60.0, l2=40.0, leaves=428)
+BACKTEST_FIRST, BACKTEST_LAST = dt.date(2022, 8, 1), dt.date(2023, 1, 9)
+
+
+def tree_model_backtest(spark: SparkSession, data_dir: str, first=BACKTEST_FIRST, last=BACKTEST_LAST,
+                        trials: int = 50, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Walk-forward weekly backtest of boosted trees whose settings are searched for every month."""
+    return _tree_backtest(spark, data_dir, first, last, None, trials, seed, out_dir or output_path(spark, "reports", "tree_backtest"))
 
-    Each month M trains on registrations of M-10 .. M-7 with its own encoders; settings come
-    from a random search on that window unless `params` fixes them. Writes a training
-    report per month, the weekly test report and the feature importance of each month.
+
+def tree_model_backtest_fixed(spark: SparkSession, data_dir: str, first=BACKTEST_FIRST, last=BACKTEST_LAST,
+                              growth: boosting.Growth = FOUND_GROWTH, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Walk-forward weekly backtest of boosted trees with given settings."""
+    return _tree_backtest(spark, data_dir, first, last, growth, 0, seed,
+                          out_dir or output_path(spark, "reports", "tree_backtest_fixed"))
+
+
+def _tree_backtest(spark, data_dir, first, last, growth: boosting.Growth | None, trials: int, seed: int, target: str) -> DataFrame:
+    """One model per month and one for each fold left out of it, all trained together.
+
+    Each month M trains on registrations of M-10 .. M-7 with its own encoders. Writes a training
+    report per month, the weekly report, and the nodes and feature importance of each month's trees.
     """
     current = _current(spark, data_dir)
-    months = sorted({dt.date(m.year, m.month, 1) for m in evaluation.mondays(first, last)})
-    rows = evaluation.training_rows(current, months).cache()
-    tests = evaluation.test_weeks(current, first, last)
-    target = out_dir or output_path(spark, "reports", "tree_backtest")
-    scored, train_reports = None, []
-    for m in months:
-        train_m = rows.filter(F.col("model_month") == F.lit(m)).drop("model_month")
-        enc = fit_target_encoders(train_m).cache()
-        design = design_frame(train_m, enc).cache()
-        chosen = params
-        cv_mse = None
-        if chosen is None:
-            table, chosen = trees.search(design, trials, seed)
-            cv_mse = table.filter("best").first()["cv_mse"]
-        model = trees.fit(design, chosen, seed)
-        label = yyyymm(F.lit(m))
-        fitted = trees.predict(model, design, keep=("account_id", "label"))
-        train_reports.append(fitted.agg(
-            F.count(F.lit(1)).cast("bigint").alias("accounts"), F.sum("label").alias("true_total"),
-            F.sum("pred").alias("pred_total"), F.avg("label").alias("true_mean"), F.avg("pred").alias("pred_mean"),
-        ).select(label.alias("model_month"), "*", evaluation.ape(F.col("pred_total"), F.col("true_total")).alias("ape"),
-                 F.lit(cv_mse).cast("double").alias("cv_mse"),
-                 *[F.lit(v).alias(k) for k, v in trees.params_row(chosen).items()]))
-        reports.write_csv(trees.importance(spark, model), os.path.join(target, "importance", f"{m:%Y%m}"))
-        week_rows = tests.filter(F.col("model_month") == F.lit(m))
-        test_design = design_frame(week_rows, enc, keep=("account_id", "week_start", "model_month"))
-        part = trees.predict(model, test_design, keep=("account_id", "week_start", "model_month"))
-        scored = part if scored is None else scored.unionByName(part)
+    sets = _monthly_sets(current, first, last)
+    number = yyyymm(F.col("model_month")).cast("int")
+    design = assign_folds(sets.training, 10, seed, within=["model_month"]).withColumn("group", number)
+    groups = [m.year * 100 + m.month for m in sets.months]
+    with boosting.prepared(design) as rows:
+        growths = dict.fromkeys(groups, growth)
+        if growth is None:
+            tried = growth_search.search(rows, output_path(spark, "searches", uuid.uuid4().hex), trials, 10, seed)
+            growths = {g: tried[g][growth_search.best_of(tried[g])][0] if g in tried else FOUND_GROWTH for g in groups}
+        problems = [boosting.Problem(g, growths[g], fold) for g in groups for fold in range(-1, 10)]
+        models, fits = boosting.train(rows, problems, seed)
+    monthly = {p.group: model for p, model in zip(problems, models, strict=True) if p.held_out < 0}
+
+    training = []
+    for g in groups:
+        whole, *parts = (fit for p, fit in zip(problems, fits, strict=True) if p.group == g)
+        if whole is None:
+            continue
+        error = lambda fit: 100 * abs(fit.forecast - fit.truth) / fit.truth if fit.truth else None
+        errors = [e for e in (error(fit) for fit in parts if fit) if e is not None]
+        training.append((g, whole.rows, whole.truth, whole.forecast, whole.truth / whole.rows, whole.forecast / whole.rows, error(whole),
+                         sum(errors) / len(errors) if errors else None, *astuple(growths[g])))
+    settings = ", ".join(f"{f.name} {'double' if f.type == 'float' else 'int'}" for f in fields(boosting.Growth))
+    reports.write_csv(spark.createDataFrame(
+        training, "model_month int, accounts bigint, true_total double, pred_total double, true_mean double, pred_mean double, "
+                  f"ape double, cv_ape double, {settings}"), os.path.join(target, "training"))
+    nodes = boosting.node_table(spark, monthly)
+    nodes.write.mode("overwrite").partitionBy("model_month").parquet(os.path.join(target, "trees"))
+    boosting.split_importance(nodes).repartition("model_month").write.mode("overwrite").partitionBy("model_month").option(
+        "header", True).csv(os.path.join(target, "importance"))
+
+    scored = boosting.forecast(sets.weeks.withColumn("group", number), monthly, ["week_start"])
     report = evaluation.ratio_baseline(current, first, last).join(
         scored.groupBy("week_start").agg(F.sum("pred").alias("pred_revenue")), "week_start", "left")
     report = report.select("week_start", yyyymm(F.trunc("week_start", "month")).alias("model_month"), "accounts",
                            F.col("true_total").alias("true_revenue"), F.col("control_total").alias("control_revenue"),
                            "pred_revenue", "control_ape",
                            evaluation.ape(F.col("pred_revenue"), F.col("true_total")).alias("pred_ape"))
-    train_report = train_reports[0]
-    for r in train_reports[1:]:
-        train_report = train_report.unionByName(r)
-    reports.write_csv(train_report, os.path.join(target, "training"))
     reports.write_csv(report, os.path.join(target, "weekly"))
     return spark.read.option("header", True).schema(report.schema).csv(os.path.join(target, "weekly"))
 
 
-def model_comparison_summary(spark: SparkSession, data_dir: str, first=FIRST_MONDAY, last=LAST_MONDAY,
-                             tree_params: trees.TreeParams | None = None, trials: int = 50) -> DataFrame:
-    """Median and mean weekly APE of the ratio baseline, the Lasso and the boosted trees."""
-    ratio = ratio_baseline_backtest(spark, data_dir, first, last).select(
-        F.lit("ratio").alias("model"), F.col("control_ape").alias("ape"))
-    lasso_rows = lasso_monthly_backtest(spark, data_dir, first, last).select(
-        F.lit("lasso").alias("model"), F.col("pred_ape").alias("ape"))
-    tree_rows = tree_model_backtest(spark, data_dir, first, last, tree_params, trials).select(
-        F.lit("trees").alias("model"), F.col("pred_ape").alias("ape"))
-    weekly = ratio.unionByName(lasso_rows).unionByName(tree_rows).filter(F.col("ape").isNotNull())
-    return weekly.groupBy("model").agg(F.count(F.lit(1)).cast("bigint").alias("weeks"),
-                                       F.median("ape").alias("median_ape"), F.avg("ape").alias("mean_ape"))
+def model_comparison_summary(spark: SparkSession, data_dir: str, first=BACKTEST_FIRST, last=BACKTEST_LAST) -> DataFrame:
+    """Median and mean weekly error of the ratio baseline, the Lasso and the boosted trees over the same weeks."""
+    weekly = [ratio_baseline_backtest(spark, data_dir, first, last).select(F.lit("ratio").alias("model"), F.col("control_ape").alias("ape"))]
+    for name, backtest in (("lasso", lasso_monthly_backtest), ("trees", tree_model_backtest_fixed)):
+        weekly.append(backtest(spark, data_dir, first, last).select(F.lit(name).alias("model"), F.col("pred_ape").alias("ape")))
+    return reduce(DataFrame.unionByName, weekly).groupBy("model").agg(
+        F.count("ape").cast("bigint").alias("weeks"), F.median("ape").alias("median_ape"), F.avg("ape").alias("mean_ape"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playerlens.operators import lasso, modeling, trees
+from playerlens.operators import boosting, lasso, modeling, trees
 from playerlens.plans import models
 from playerlens.schema import MODEL_FEATURES
 
@@ -108,11 +110,38 @@ def test_trees_follow_a_step(spark):
     assert [r["Feature"] for r in sorted(imp, key=lambda r: r["rank"])][0] == "s"
 
 
-def test_tree_search_settings_in_range():
-    for p in trees.draw_settings(200, 5):
-        assert 200 <= p.trees <= 600 and 0.01 <= p.learning_rate <= 0.3 and 3 <= p.max_depth <= 9
-        assert 200 <= p.min_rows <= 5000 and p.min_rows % 100 == 0
-        assert 0 < p.subsample <= 1 and 0 < p.feature_subsample <= 1 and 0 <= p.min_gain <= 20
+def test_weekly_tree_backtest_writes_its_reports(spark, sf001, scratch):
+    """Small leaves, so that the few players of the test data are split at all."""
+    growth = boosting.Growth(trees=12, learning_rate=0.2, max_depth=2, min_rows=10, subsample=0.8, feature_subsample=0.5)
+    first, last, out = dt.date(2022, 12, 5), dt.date(2023, 1, 9), f"{scratch}/tree-backtest"
+    weekly = models.tree_model_backtest_fixed(spark, sf001, first, last, growth, out_dir=out).toPandas()
+    ratio = models.ratio_baseline_backtest(spark, sf001, first, last).toPandas().set_index("week_start")
+    for row in weekly.itertuples():
+        assert row.true_revenue == pytest.approx(ratio.true_total[row.week_start])
+        assert row.control_revenue == pytest.approx(ratio.control_total[row.week_start])
+        if row.true_revenue:
+            assert row.pred_ape == pytest.approx(100 * abs(row.pred_revenue - row.true_revenue) / row.true_revenue)
+    training = spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/training").toPandas()
+    assert set(training["model_month"]) == {202212, 202301} and (training["trees"] == 12).all()
+    assert (training["ape"] < 15).all() and (training["cv_ape"] > 0).all()
+    splits = spark.read.parquet(f"{out}/trees").where("feature is not null")
+    importance = spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/importance")
+    assert importance.agg(F.sum("splits")).first()[0] == splits.count() > 0
+    assert importance.count() == 2 * len(MODEL_FEATURES)
+
+
+def test_weeks_of_months_that_cannot_split_have_one_mean_forecast(spark, sf001, scratch):
+    weekly = models.tree_model_backtest_fixed(spark, sf001, out_dir=f"{scratch}/tree-backtest-fixed").toPandas()
+    assert len(weekly) > 15
+    for _, month in weekly.groupby("model_month"):
+        assert (month["pred_revenue"] / month["accounts"]).round(6).nunique() <= 1
+
+
+@pytest.mark.parametrize("search", [models.boosted_tree_search, models.boosted_tree_search_budget])
+def test_every_trial_of_a_search_is_reported(spark, sf001, scratch, search):
+    rows = search(spark, sf001, trials=12, log_dir=f"{scratch}/{search.__name__}").orderBy("trial").collect()
+    assert [row["trial"] for row in rows] == list(range(1, 13)) and [row["best"] for row in rows].count(True) == 1
+    assert min(row["cv_mse"] for row in rows) == next(row["cv_mse"] for row in rows if row["best"])
 
 
 MODEL_SQL_CASES = [
