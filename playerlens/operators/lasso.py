@@ -4,10 +4,10 @@ The model minimises sum((y - x.w - b)^2) / (2n) + alpha * sum(|w|) on unscaled f
 solution depends on the data only through n, sum(x), sum(y), X'X, X'y and y'y, so one pass
 over the rows yields everything every fit needs:
 
-* each partition folds its rows into those moments, per problem key, repeat and fold, in
-  an Arrow batch (mapInPandas), so the rows never leave their executor;
-* the partial moments of each (problem, repeat) are summed in one task per group, and the
-  training moments of a fold are the total minus the fold's own;
+* each task folds its rows into those moments batch by batch, per problem key, repeat and
+  fold, so the rows never leave their executor;
+* the moments of all tasks are added in steps of bounded size, and the training moments of a
+  fold are the total minus the fold's own;
 * an exact active-set (feature-sign) solver on the centred Gram matrix solves each fit; a validation error comes
   from the held-out fold's moments without touching the rows again.
 
@@ -20,83 +20,79 @@ subtraction in the centring step from losing precision.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playerlens.operators.sums import combined
 from playerlens.session import ship_package
 
 # Penalty grid of the search: 100 values, log-spaced from 1e-4 to 1e2.
 ALPHA_GRID = tuple(float(10 ** (-4 + 6 * i / 99)) for i in range(100))
 
 
-def moment_schema(keys: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType(list(keys) + [
-        T.StructField("repeat", T.IntegerType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sx", T.ArrayType(T.DoubleType())),
-        T.StructField("sy", T.DoubleType()),
-        T.StructField("xtx", T.ArrayType(T.DoubleType())),
-        T.StructField("xty", T.ArrayType(T.DoubleType())),
-        T.StructField("syy", T.DoubleType()),
-    ])
+HELD_BYTES = 256 << 20    # moments that a task holds before it passes them on
 
 
-def column_means(df: DataFrame, features: Sequence[str], label: str = "label") -> tuple[np.ndarray, float]:
-    """Means used to shift the columns before taking moments (model-sized)."""
-    row = df.agg(*[F.avg(c).alias(c) for c in features], F.avg(label).alias("_y")).first()
-    shift = np.array([row[c] or 0.0 for c in features], dtype=float)
-    return shift, float(row["_y"] or 0.0)
+@dataclass(frozen=True)
+class Centre:
+    """Means by which columns are shifted before moments are taken, and the partitions they were read from."""
 
+    x: np.ndarray
+    y: float
+    partitions: int
 
-def partial_moments(df: DataFrame, features: Sequence[str], keys: Sequence[str] = (), folds: str | None = None,
-                    label: str = "label", shift: tuple[np.ndarray, float] | None = None) -> DataFrame:
-    """Per partition, the moments of every (keys, repeat, fold) present.
+
+def column_means(df: DataFrame, features: Sequence[str], label: str = "label") -> Centre:
+    """Means of all features and the label (model-sized)."""
+    row = df.withColumn("_part", F.spark_partition_id()).agg(
+        *[F.avg(c).alias(c) for c in features], F.avg(label).alias("_y"), F.max("_part").alias("_last")).first()
+    return Centre(np.array([row[c] or 0.0 for c in features], dtype=float), float(row["_y"] or 0.0), (row["_last"] or 0) + 1)
+
+
+def summed_moments(df: DataFrame, features: Sequence[str], centre: Centre, keys: Sequence[str] = (), folds: str | None = None,
+                   label: str = "label") -> DataFrame:
+    """Moments of every (keys, repeat, fold), in at most `sums.FAN_IN` rows each.
 
     `folds` names an array column holding one fold id per repeat; without it every row is
-    in fold -1 of repeat 0. The output has a row per partition and group, each the size
-    of the Gram matrix, and is meant to be summed by `solve_*` below.
+    in fold -1 of repeat 0. Each task adds up its batches as they arrive and passes on one row
+    per group, the size of the Gram matrix. These are added in steps, so no task grows with the
+    number of partitions.
     """
-    features = list(features)
-    keys = list(keys)
-    x_shift, y_shift = shift if shift is not None else (np.zeros(len(features)), 0.0)
-    key_fields = [df.schema[k] for k in keys]
-    schema = moment_schema(key_fields)
+    features, keys = list(features), list(keys)
     cols = keys + ([folds] if folds else []) + features + [label]
-    p = len(features)
-
-    def emit(key_vals: tuple, repeat: int, fold: int, x: np.ndarray, y: np.ndarray) -> dict:
-        return {**dict(zip(keys, key_vals)), "repeat": repeat, "fold": fold, "n": int(len(y)),
-                "sx": x.sum(axis=0).tolist(), "sy": float(y.sum()), "xtx": (x.T @ x).ravel().tolist(),
-                "xty": (x.T @ y).tolist(), "syy": float(y @ y)}
+    schema = T.StructType([df.schema[k] for k in keys] + [
+        T.StructField("repeat", T.IntegerType()), T.StructField("fold", T.IntegerType()),
+        T.StructField("part", T.IntegerType()), T.StructField("sums", T.BinaryType())])
 
     def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        groups = pdf.groupby(keys, dropna=False, sort=False) if keys else [((), pdf)]
-        out = []
-        for key_vals, g in groups:
-            key_vals = key_vals if isinstance(key_vals, tuple) else (key_vals,)
-            x = g[features].to_numpy(dtype=float).reshape(-1, p) - x_shift
-            y = g[label].to_numpy(dtype=float) - y_shift
-            if folds is None:
-                out.append(emit(key_vals, 0, -1, x, y))
-                continue
-            ids = np.stack(g[folds].to_numpy())
-            for r in range(ids.shape[1]):
-                for f in np.unique(ids[:, r]):
-                    m = ids[:, r] == f
-                    out.append(emit(key_vals, r, int(f), x[m], y[m]))
-        yield pd.DataFrame(out, columns=schema.fieldNames())
+        part, held = TaskContext.get().partitionId(), {}
+
+        def passed_on() -> pd.DataFrame:
+            return pd.DataFrame([(*key, part, sums.tobytes()) for key, sums in held.items()], columns=schema.fieldNames())
+
+        for pdf in batches:
+            for key_vals, g in pdf.groupby(keys, dropna=False, sort=False) if keys else [((), pdf)]:
+                x = g[features].to_numpy(dtype=float).reshape(-1, len(features)) - centre.x
+                y = g[label].to_numpy(dtype=float) - centre.y
+                ids = np.stack(g[folds].to_numpy()) if folds and len(g) else np.full((len(g), 1), -1)
+                for r in range(ids.shape[1]):
+                    for f in np.unique(ids[:, r]):
+                        own = Moments.of(x[ids[:, r] == f], y[ids[:, r] == f]).packed()
+                        key = (*key_vals, r, int(f))
+                        held[key] = held[key] + own if key in held else own
+            if sum(sums.nbytes for sums in held.values()) > HELD_BYTES:
+                yield passed_on()
+                held.clear()
+        yield passed_on()
 
     ship_package(df.sparkSession)
-    return df.select(*cols).mapInPandas(fold_partition, schema)
+    return combined(df.select(*cols).mapInPandas(fold_partition, schema), [*keys, "repeat", "fold"], centre.partitions)
 
 
 class Moments:
@@ -105,11 +101,19 @@ class Moments:
     def __init__(self, n: float, sx: np.ndarray, sy: float, xtx: np.ndarray, xty: np.ndarray, syy: float):
         self.n, self.sx, self.sy, self.xtx, self.xty, self.syy = n, sx, sy, xtx, xty, syy
 
+    @staticmethod
+    def of(x: np.ndarray, y: np.ndarray) -> Moments:
+        return Moments(len(y), x.sum(axis=0), float(y.sum()), x.T @ x, x.T @ y, float(y @ y))
+
+    def packed(self) -> np.ndarray:
+        """One array, so that samples are put together by adding."""
+        return np.concatenate([[self.n, self.sy, self.syy], self.sx, self.xty, self.xtx.ravel()])
+
     @staticmethod
     def from_rows(pdf: pd.DataFrame, p: int) -> Moments:
-        return Moments(float(pdf["n"].sum()), np.sum(np.stack(pdf["sx"].to_numpy()), axis=0),
-                       float(pdf["sy"].sum()), np.sum(np.stack(pdf["xtx"].to_numpy()), axis=0).reshape(p, p),
-                       np.sum(np.stack(pdf["xty"].to_numpy()), axis=0), float(pdf["syy"].sum()))
+        """Sum over rows of `summed_moments`."""
+        sums = np.sum([np.frombuffer(value) for value in pdf["sums"]], axis=0)
+        return Moments(sums[0], sums[3:3 + p], sums[1], sums[3 + 2 * p:].reshape(p, p), sums[3 + p:3 + 2 * p], sums[2])
 
     def __sub__(self, o: Moments) -> Moments:
         return Moments(self.n - o.n, self.sx - o.sx, self.sy - o.sy, self.xtx - o.xtx, self.xty - o.xty,
@@ -240,13 +244,13 @@ def lasso_path(cov: np.ndarray, cross: np.ndarray, alphas: Sequence[float]) -> n
 
 
 def fit_from_moments(m: Moments, alpha: float,
-                     shift: tuple[np.ndarray, float] | None = None) -> tuple[np.ndarray, float]:
+                     centre: Centre | None = None) -> tuple[np.ndarray, float]:
     """Weights and intercept in original units for one sample."""
     cov, cross, mu, ybar = m.centred()
     w = lasso_path(cov[None], cross[None], [alpha])[0, 0]
     b = ybar - mu @ w
-    if shift is not None:
-        b = b - shift[0] @ w + shift[1]
+    if centre is not None:
+        b = b - centre.x @ w + centre.y
     return w, float(b)
 
 
@@ -293,7 +297,7 @@ def search_alpha(moments: DataFrame, keys: Sequence[str], p: int, alphas: Sequen
 
 
 def fit_coefficients(moments: DataFrame, keys: Sequence[str], features: Sequence[str],
-                     alpha: float | str, shift: tuple[np.ndarray, float] | None = None,
+                     alpha: float | str, centre: Centre | None = None,
                      by_fold: bool = False) -> DataFrame:
     """Intercept and weights per (keys[, held-out fold]) as rows (feature, coefficient).
 
@@ -321,10 +325,10 @@ def fit_coefficients(moments: DataFrame, keys: Sequence[str], features: Sequence
         total = Moments.from_rows(pdf, p)
         if by_fold:
             for f, g in pdf.groupby("fold"):
-                w, b = fit_from_moments(total - Moments.from_rows(g, p), a, shift=shift)
+                w, b = fit_from_moments(total - Moments.from_rows(g, p), a, centre)
                 out += rows_for({**head, "fold": int(f)}, w, b)
         else:
-            w, b = fit_from_moments(total, a, shift=shift)
+            w, b = fit_from_moments(total, a, centre)
             out += rows_for(head, w, b)
         return pd.DataFrame(out, columns=schema.fieldNames())
 

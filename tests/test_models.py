@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playerlens.operators import boosting, lasso, modeling, trees
+from playerlens.operators import boosting, lasso, modeling, sums, trees
 from playerlens.plans import models
 from playerlens.schema import MODEL_FEATURES
 
@@ -22,6 +22,20 @@ def test_lasso_small_example(spark):
     assert coef["intercept"] == pytest.approx(1.5, rel=1e-6)
 
 
+def test_moments_of_many_partitions_are_added_in_steps(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(str(i), i % 2, [i % 3, i % 5], *map(float, rng.normal(size=3))) for i in range(400)]
+    design = spark.createDataFrame(rows, "account_id string, half int, folds array<int>, a double, b double, label double").repartition(40)
+    centre = lasso.column_means(design, ["a", "b"])
+    assert centre.partitions == 40
+    found = lasso.summed_moments(design, ["a", "b"], centre, ["half"], "folds").toPandas()
+    assert found.groupby(["half", "repeat", "fold"]).size().max() <= sums.FAN_IN
+    for (half, repeat, fold), group in found.groupby(["half", "repeat", "fold"]):
+        own = np.array([row[3:] for row in rows if row[1] == half and row[2][repeat] == fold]) - [*centre.x, centre.y]
+        expected = lasso.Moments.of(own[:, :2], own[:, 2]).packed()
+        assert lasso.Moments.from_rows(group, 2).packed() == pytest.approx(expected)
+
+
 def test_lasso_handles_collinear_and_constant_columns(spark):
     rng = np.random.default_rng(3)
     x1 = rng.normal(size=40)
