@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.operators.events import distinct_events, session_minutes, valid_session, with_business_time
-from playerlens.operators.sequences import match_durations, match_start_gaps, per_mode_daily
+from playerlens.operators.sequences import match_durations, match_seconds, match_start_gaps, per_mode_daily
 from playerlens.schema import (
-    AD_END, AD_REWARD_TYPE, AD_SUCCESS, DAILY_QUEST, DIAMOND_SPEND, LOGIN, LOGOUT,
+    AD_END, AD_REWARD_TYPE, AD_SUCCESS, DAILY_QUEST, DIAMOND_SPEND, LOGIN, LOGOUT, MATCH_MODES,
     RANKED_END, TALENT, UNRANKED_END, WIN_RESULT,
 )
 
@@ -124,15 +124,9 @@ def daily_activity_metrics(events: DataFrame) -> DataFrame:
     """
     simple = [m for n, m in DAILY_METRICS.items() if n in ACTIVITY_COLUMNS]
     values = _qualifying_values(events, simple)
-    durations = match_durations(events)
-    gaps = match_start_gaps(events)
-    paired = (durations.select("account_id", "real_date",
-                               *[F.when(F.col("mode") == m, F.col("seconds")).alias(f"game_{m}_time")
-                                 for m in ("ranked", "unranked")])
-              .unionByName(gaps.select("account_id", "real_date",
-                                       *[F.when(F.col("mode") == m, F.col("seconds")).alias(f"game_{m}_next_time")
-                                         for m in ("ranked", "unranked")]),
-                           allowMissingColumns=True))
+    paired = match_seconds(events).select("account_id", "real_date", *[
+        F.when(F.col("mode") == mode, F.col(seconds)).alias(f"game_{mode}{suffix}")
+        for seconds, suffix in (("to_end", "_time"), ("to_next_start", "_next_time")) for mode in MATCH_MODES])
     stacked = values.unionByName(paired, allowMissingColumns=True)
     aggs = {m.name: m.combine(F.col(m.name)).cast(m.dtype) for m in simple}
     for name in SEQUENCE_METRICS:

@@ -27,41 +27,47 @@ from playerlens.schema import MATCH_ENDS, MATCH_STARTS
 GROUP = ("account_id", "real_date", "mode")
 
 
-def first_later(rows: DataFrame, keys: Sequence[str], time_col: str, bucket_col: str,
-                is_left: Column, is_right: Column) -> DataFrame:
-    """For each distinct (keys, time) of the left rows, the earliest right time strictly later.
+def later_times(rows: DataFrame, keys: Sequence[str], time_col: str, bucket_col: str,
+                is_left: Column, rights: dict[str, Column]) -> DataFrame:
+    """For each distinct (keys, time) of the left rows, the earliest strictly later time of each right set.
 
-    `rows` holds both sets, told apart by the `is_left` and `is_right` conditions (a row may
-    be in both). The bucket is a coarse, non-decreasing function of time within a key
-    group (such as the hour). Left rows without a later right row are dropped. Output:
-    keys, bucket, time, next_time, seconds.
+    `rows` holds all sets, told apart by `is_left` and the conditions in `rights` (a row may be
+    in several). The bucket is a coarse, non-decreasing function of time within a key group
+    (such as the hour). Output: keys, bucket, time, its microseconds `us`, and for each name in
+    `rights` those of the later time, null if there is none.
 
     Both window steps and the join read the same shuffle on (keys, bucket), so the input
     is scanned and shuffled once.
     """
-    keys = list(keys)
-    rows = rows.select(*keys, bucket_col, time_col, is_left.alias("_left"), is_right.alias("_right"),
-                       epoch_micros(time_col).alias("_us"))
+    keys, names = list(keys), list(rights)
+    rows = rows.select(*keys, bucket_col, time_col, is_left.alias("_left"), epoch_micros(time_col).alias("us"),
+                       *[F.when(right, epoch_micros(time_col)).alias(f"_{name}") for name, right in rights.items()])
     part = Window.partitionBy(*keys, bucket_col)
-    in_bucket = part.orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    right_us = F.when(F.col("_right"), F.col("_us"))
-    rows = (rows.withColumn("_next_us", F.min(right_us).over(in_bucket))
-            .withColumn("_bucket_min", F.min(right_us).over(part)))
+    in_bucket = part.orderBy(F.col("us").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", *[F.min(f"_{name}").over(in_bucket).alias(f"_{name}_next") for name in names],
+                       *[F.min(f"_{name}").over(part).alias(f"_{name}_first") for name in names])
 
-    buckets = rows.groupBy(*keys, bucket_col).agg(F.min("_bucket_min").alias("_bucket_min"))
     later = (Window.partitionBy(*keys).orderBy(F.col(bucket_col).desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    buckets = buckets.select(*keys, bucket_col, F.min("_bucket_min").over(later).alias("_later_us"))
+    buckets = rows.groupBy(*keys, bucket_col).agg(*[F.min(f"_{name}_first").alias(f"_{name}_first") for name in names])
+    buckets = buckets.select(*keys, bucket_col, *[F.min(f"_{name}_first").over(later).alias(f"_{name}_later") for name in names])
 
-    starts = rows.filter(F.col("_left")).select(*keys, bucket_col, time_col, "_us", "_next_us").distinct()
-    matched = starts.join(buckets, [*keys, bucket_col], "left")
-    next_us = F.coalesce(F.col("_next_us"), F.col("_later_us"))
-    return (matched.filter(next_us.isNotNull())
-            .select(*keys, bucket_col, time_col, next_us.alias("_next_us"), "_us")
-            .withColumn("next_time", F.timestamp_add("MICROSECOND", F.col("_next_us") - F.col("_us"),
-                                                     F.col(time_col)))
-            .withColumn("seconds", F.floor((F.col("_next_us") - F.col("_us")) / F.lit(1_000_000)).cast("bigint"))
-            .drop("_next_us", "_us"))
+    starts = rows.filter("_left").select(*keys, bucket_col, time_col, "us", *[f"_{name}_next" for name in names]).distinct()
+    return starts.join(buckets, [*keys, bucket_col], "left").select(
+        *keys, bucket_col, time_col, "us", *[F.coalesce(f"_{name}_next", f"_{name}_later").alias(name) for name in names])
+
+
+def seconds_to(name: str) -> Column:
+    """Whole seconds from a row of `later_times` to its later time `name`."""
+    return F.floor((F.col(name) - F.col("us")) / F.lit(1_000_000)).cast("bigint")
+
+
+def _pairs(found: DataFrame, name: str) -> DataFrame:
+    """Match starts that have a later time, with both times and the seconds between."""
+    later = F.timestamp_add("MICROSECOND", F.col(name) - F.col("us"), F.col("event_time"))
+    return found.filter(F.col(name).isNotNull()).select(
+        "account_id", "real_date", "mode", F.col("event_time").alias("start_time"), later.alias(f"{name}_time"),
+        seconds_to(name).alias("seconds"))
 
 
 def match_events(events: DataFrame) -> DataFrame:
@@ -81,18 +87,21 @@ def match_events(events: DataFrame) -> DataFrame:
 
 def match_durations(events: DataFrame) -> DataFrame:
     """Each distinct start with the first later end of the same account, day and mode."""
-    tagged = match_events(events)
-    paired = first_later(tagged, GROUP, "event_time", "bucket", F.col("is_start"), ~F.col("is_start"))
-    return paired.select("account_id", "real_date", "mode", F.col("event_time").alias("start_time"),
-                         F.col("next_time").alias("end_time"), "seconds")
+    return _pairs(later_times(match_events(events), GROUP, "event_time", "bucket", F.col("is_start"), {"end": ~F.col("is_start")}), "end")
 
 
 def match_start_gaps(events: DataFrame) -> DataFrame:
     """Each distinct start with the next distinct start of the same account, day and mode."""
     starts = match_events(events).filter("is_start")
-    paired = first_later(starts, GROUP, "event_time", "bucket", F.lit(True), F.lit(True))
-    return paired.select("account_id", "real_date", "mode", F.col("event_time").alias("start_time"),
-                         F.col("next_time").alias("next_start_time"), "seconds")
+    return _pairs(later_times(starts, GROUP, "event_time", "bucket", F.lit(True), {"next_start": F.lit(True)}), "next_start")
+
+
+def match_seconds(events: DataFrame) -> DataFrame:
+    """Each distinct start with the seconds to its end and to the next start, from one scan; null without one."""
+    found = later_times(match_events(events), GROUP, "event_time", "bucket", F.col("is_start"),
+                        {"end": ~F.col("is_start"), "next_start": F.col("is_start")})
+    return found.select("account_id", "real_date", "mode", seconds_to("end").alias("to_end"),
+                        seconds_to("next_start").alias("to_next_start")).filter("to_end is not null or to_next_start is not null")
 
 
 def per_mode_daily(rows: DataFrame, prefix: str, suffix: str) -> DataFrame:

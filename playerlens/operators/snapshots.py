@@ -4,23 +4,22 @@ For a snapshot date T the lookback is the 21 business days T-21 .. T-1, indexed
 to 21 (yesterday) and grouped in weeks of seven; the churn window is T+1 .. T+5. Day T is in
 neither.
 
-Rather than re-filtering the daily table once per snapshot date, each daily row is expanded
-once to the snapshot dates it can affect (at most 21 as lookback and 5 as churn window, clipped
-to the requested range) and every snapshot column is a conditional aggregate over that
-expansion. The daily table is first hash-partitioned by account: it holds one row per account
-and day, so even the busiest account adds at most one row per day, and the expansion and the
-aggregate per (account, date) then run with no further shuffle.
+The daily table is gathered once into one row per account, with its days in an array; even the
+busiest account has one entry per day. A snapshot is a slice of that array, and its columns are
+read from the slice by position. So snapshots need one shuffle, by account, and no aggregate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerlens.functions.time import date_lit
+from playerlens.functions.time import as_date, date_lit
 
 LOOKBACK_DAYS = 21
 CHURN_DAYS = 5
@@ -38,88 +37,99 @@ WEEK_SUMS = ("iaa_daily_count", "diamond_consume", "online_time", "game_ranked_n
              "game_unranked_next_time")
 
 
-def expand_to_snapshots(daily: DataFrame, first: str | dt.date, last: str | dt.date,
-                        churn_days: int = 0) -> DataFrame:
-    """Each daily row once per snapshot date T in [first, last] that it falls before.
+def snapshot_day_index(online: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """Each online day once for every snapshot date whose lookback contains it, with its day index and week."""
+    lo, hi = date_lit(first), date_lit(last)
+    dates = F.sequence(F.greatest(F.date_add("real_date", 1), lo), F.least(F.date_add("real_date", LOOKBACK_DAYS), hi))
+    rows = online.filter((F.col("real_date") >= F.date_sub(lo, LOOKBACK_DAYS)) & (F.col("real_date") < hi))
+    idx = F.lit(LOOKBACK_DAYS + 1) - F.datediff("date", "real_date")
+    return (rows.withColumn("date", F.explode(dates)).withColumn("idx", idx.cast("int"))
+            .select("account_id", "date", "real_date", "idx", F.ceil(F.col("idx") / 7).cast("int").alias("week"), "online_time"))
+
+
+def account_days(daily: DataFrame, first: str | dt.date, last: str | dt.date, churn_days: int = 0) -> DataFrame:
+    """One row per account: `days`, its daily rows from 21 days before `first` on, null where it has none.
 
-    Adds `date` (T), `offset` = T - real_date (1..21 for the lookback, -churn_days..-1 for
-    the churn window), `idx` = 22 - offset and `week`.
+    `from_day` and `to_day` are the places of its first and last row.
     """
-    lo, hi = date_lit(first), date_lit(last)
-    start = F.greatest(F.date_sub("real_date", churn_days), lo)
-    end = F.least(F.date_add("real_date", LOOKBACK_DAYS), hi)
-    rows = (daily.filter((F.col("real_date") >= F.date_sub(lo, LOOKBACK_DAYS))
-                         & (F.col("real_date") <= F.date_add(hi, churn_days)))
-            .repartition("account_id")
-            .withColumn("date", F.explode(F.sequence(start, end)))
-            .withColumn("offset", F.datediff("date", "real_date"))
-            .filter(F.col("offset") != 0))
-    return (rows.withColumn("idx", (F.lit(LOOKBACK_DAYS + 1) - F.col("offset")).cast("int"))
-            .withColumn("week", F.ceil(F.col("idx") / F.lit(7)).cast("int")))
+    start = date_lit(as_date(first) - dt.timedelta(days=LOOKBACK_DAYS))
+    size = (as_date(last) - as_date(first)).days + 1 + LOOKBACK_DAYS + churn_days
+    values = F.struct(*[c for c in daily.columns if c not in ("account_id", "real_date")])
+    placed = (daily.withColumn("day", F.datediff("real_date", start)).filter(F.col("day").between(0, size - 1))
+              .groupBy("account_id").agg(
+                  F.map_from_entries(F.collect_list(F.struct("day", values))).alias("by_day"),
+                  F.min("day").alias("from_day"), F.max("day").alias("to_day")))
+    days = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda day: F.try_element_at("by_day", day))
+    return placed.select("account_id", days.alias("days"), "from_day", "to_day")
+
 
+def snapshot_windows(accounts: DataFrame, first: str | dt.date, last: str | dt.date, churn_days: int = 0) -> DataFrame:
+    """(account_id, date, window) for every snapshot date T with a row in the lookback.
 
-def in_lookback() -> Column:
-    return F.col("offset") >= 1
+    `window` holds the days T-21 .. T+churn_days of `account_days`.
+    """
+    dates = (as_date(last) - as_date(first)).days + 1
+    seen_by = F.sequence(F.greatest(F.col("from_day") - (LOOKBACK_DAYS - 1), F.lit(0)), F.least("to_day", F.lit(dates - 1)))
+    # The array around `days` makes it a variable of the lambda, so it is built once per account.
+    windows = F.flatten(F.transform(F.array("days"), lambda days: F.transform(seen_by, lambda date: F.struct(
+        F.date_add(date_lit(first), date).alias("date"), F.slice(days, date + 1, LOOKBACK_DAYS + 1 + churn_days).alias("window")))))
+    return (accounts.filter(F.col("from_day") - (LOOKBACK_DAYS - 1) <= dates - 1).select("account_id", F.explode(windows).alias("s"))
+            .select("account_id", "s.date", "s.window").filter(F.exists(_lookback(), lambda day: day.isNotNull())))
 
 
-def in_churn_window() -> Column:
-    return F.col("offset") < 0
+def _lookback() -> Column:
+    return F.slice("window", 1, LOOKBACK_DAYS)
 
 
-def snapshot_day_index(online: DataFrame, first, last) -> DataFrame:
-    """Each online day attached to every snapshot date whose lookback contains it."""
-    rows = expand_to_snapshots(online, first, last)
-    return rows.select("account_id", "date", "real_date", "idx", "week", "online_time")
+def _day(idx: int, col: str) -> Column:
+    """A daily value of lookback day `idx`, from 1 (oldest) to 21 (yesterday)."""
+    return F.get("window", F.lit(idx - 1))[col]
 
 
 def lag_columns(col: str, cast: str = "double") -> list[Column]:
-    return [F.max(F.when(in_lookback() & (F.col("idx") == i), F.col(col))).cast(cast).alias(f"{col}_{i}")
-            for i in range(1, LOOKBACK_DAYS + 1)]
+    return [_day(i, col).cast(cast).alias(f"{col}_{i}") for i in range(1, LOOKBACK_DAYS + 1)]
 
 
 def has_online_lookback() -> Column:
-    """Aggregate: the account has a valid-logout day in the lookback."""
-    return F.max(F.when(in_lookback() & F.col("online_time").isNotNull(), 1)).isNotNull()
+    """The account has a valid-logout day in the lookback."""
+    return F.exists(_lookback(), lambda day: day["online_time"].isNotNull())
 
 
-def churn_lost() -> Column:
-    """Aggregate: 0 when the account has a valid-logout day in the churn window, else 1."""
-    returned = F.max(F.when(in_churn_window() & F.col("online_time").isNotNull(), 1))
-    return F.when(returned.isNotNull(), 0).otherwise(1).cast("int")
+def churn_lost(churn_days: int = CHURN_DAYS) -> Column:
+    """0 when the account has a valid-logout day in the churn window, else 1."""
+    after = F.slice("window", LOOKBACK_DAYS + 2, churn_days)
+    return F.when(F.exists(after, lambda day: day["online_time"].isNotNull()), 0).otherwise(1).cast("int")
 
 
 def churn_labels(online: DataFrame, first, last, churn_days: int = CHURN_DAYS) -> DataFrame:
     """lost = 1 unless the account is online within churn_days after T; rows need online lookback."""
-    rows = expand_to_snapshots(online, first, last, churn_days)
-    return (rows.groupBy("account_id", "date")
-            .agg(has_online_lookback().alias("_active"), churn_lost().alias("lost"))
-            .filter("_active").drop("_active"))
+    rows = snapshot_windows(account_days(online, first, last, churn_days), first, last, churn_days)
+    return rows.filter(has_online_lookback()).select("account_id", "date", churn_lost(churn_days).alias("lost"))
 
 
 def online_time_lags(online: DataFrame, first, last) -> DataFrame:
     """online_time_1 .. online_time_21 per account and snapshot date; null on days without a row."""
-    rows = expand_to_snapshots(online, first, last)
-    return rows.groupBy("account_id", "date").agg(*lag_columns("online_time"))
+    return snapshot_windows(account_days(online, first, last), first, last).select("account_id", "date", *lag_columns("online_time"))
 
 
 def weekly_columns() -> list[Column]:
     """Weekly counts and sums over the lookback, 0 when nothing qualifies."""
     out: list[Column] = []
     for w in WEEKS:
-        wk = in_lookback() & (F.col("week") == w)
+        days = range(7 * w - 6, 7 * w + 1)
+        count = lambda condition: reduce(add, [F.when(condition(i), 1).otherwise(0) for i in days]).cast("bigint")
         for c in WEEK_FLAG_DAYS:
-            out.append(F.count(F.when(wk & (F.col(c) == 1), 1)).cast("bigint").alias(f"{c}_week_{w}"))
-        out.append(F.count(F.when(wk & F.col("online_time").isNotNull() & (F.col("online_time") != 0), 1))
-                   .cast("bigint").alias(f"login_days_week_{w}"))
+            out.append(count(lambda i: _day(i, c) == 1).alias(f"{c}_week_{w}"))
+        out.append(count(lambda i: _day(i, "online_time") != 0).alias(f"login_days_week_{w}"))
         for c in WEEK_SUMS:
-            out.append(F.coalesce(F.sum(F.when(wk, F.col(c))).cast("double"), F.lit(0.0)).alias(f"{c}_week_{w}"))
+            out.append(reduce(add, [F.coalesce(_day(i, c), F.lit(0)) for i in days]).cast("double").alias(f"{c}_week_{w}"))
     return out
 
 
 def weekly_activity_summary(activity: DataFrame, first, last) -> DataFrame:
     """Weekly counts and sums per account and snapshot date, for accounts with any daily row."""
-    rows = expand_to_snapshots(activity, first, last)
-    return rows.groupBy("account_id", "date").agg(*weekly_columns())
+    activity = activity.select("account_id", "real_date", *WEEK_FLAG_DAYS, *WEEK_SUMS)
+    return snapshot_windows(account_days(activity, first, last), first, last).select("account_id", "date", *weekly_columns())
 
 
 def fill_with_date_max(df: DataFrame, cols: Sequence[str], by: str = "date") -> DataFrame:
@@ -135,19 +145,15 @@ def fill_with_date_max(df: DataFrame, cols: Sequence[str], by: str = "date") ->
     return joined.select(*filled)
 
 
-def match_gap_lags(activity: DataFrame, first, last) -> DataFrame:
-    """Daily match-start gaps over the 21 lookback days, for accounts with online lookback."""
-    rows = expand_to_snapshots(activity, first, last)
-    cols = [c for m in LAG_MAX_FILLED for c in lag_columns(m)]
-    lagged = (rows.groupBy("account_id", "date").agg(has_online_lookback().alias("_active"), *cols)
-              .filter("_active").drop("_active"))
-    return lagged
-
-
 def match_gap_lags_filled(activity: DataFrame, first, last) -> DataFrame:
-    lagged = match_gap_lags(activity, first, last)
-    gap_cols = [c for c in lagged.columns if c not in ("account_id", "date")]
-    return fill_with_date_max(lagged, gap_cols)
+    """Daily match-start gaps over the 21 lookback days, for accounts with online lookback.
+
+    The maxima and the rows they fill are both read from the accounts' days, which are kept.
+    """
+    accounts = account_days(activity.select("account_id", "real_date", "online_time", *LAG_MAX_FILLED), first, last).cache()
+    gaps = [c for m in LAG_MAX_FILLED for c in lag_columns(m)]
+    lagged = snapshot_windows(accounts, first, last).filter(has_online_lookback()).select("account_id", "date", *gaps)
+    return fill_with_date_max(lagged, lagged.columns[2:])
 
 
 def eligible_accounts(candidates: DataFrame, latest_profiles: DataFrame, min_age: int = 14) -> DataFrame:
@@ -166,13 +172,8 @@ def eligible_accounts(candidates: DataFrame, latest_profiles: DataFrame, min_age
 
 def snapshot_candidates(online: DataFrame, first, last) -> DataFrame:
     """Accounts with online lookback per date, with yesterday's online minutes and the churn label."""
-    rows = expand_to_snapshots(online, first, last, CHURN_DAYS)
-    return (rows.groupBy("account_id", "date")
-            .agg(has_online_lookback().alias("_active"),
-                 F.max(F.when(in_lookback() & (F.col("idx") == LOOKBACK_DAYS), F.col("online_time")))
-                 .alias("online_time_21"),
-                 churn_lost().alias("lost"))
-            .filter("_active").drop("_active"))
+    rows = snapshot_windows(account_days(online, first, last, CHURN_DAYS), first, last, CHURN_DAYS).filter(has_online_lookback())
+    return rows.select("account_id", "date", _day(LOOKBACK_DAYS, "online_time").alias("online_time_21"), churn_lost().alias("lost"))
 
 
 def churn_rate_by_channel(eligible: DataFrame) -> DataFrame:
@@ -192,16 +193,14 @@ def churn_snapshot_table(activity: DataFrame, latest_profiles: DataFrame, first,
     then the per-date maxima for the gap columns (taken before the eligibility filter),
     then the filter on age and yesterday's online time.
     """
-    rows = expand_to_snapshots(activity, first, last, CHURN_DAYS)
+    accounts = account_days(activity, first, last, CHURN_DAYS).cache()
     lag = []
     for c in LAG_ZERO_FILLED:
         lag += [F.coalesce(x, F.lit(0.0)).alias(f"{c}_{i}") for i, x in enumerate(lag_columns(c), start=1)]
     gaps = [x for c in LAG_MAX_FILLED for x in lag_columns(c)]
     raw = [x for c in LAG_UNFILLED for x in lag_columns(c)]
-    wide = (rows.groupBy("account_id", "date")
-            .agg(has_online_lookback().alias("_active"), churn_lost().alias("lost"),
-                 *lag, *gaps, *raw, *weekly_columns())
-            .filter("_active").drop("_active"))
+    wide = snapshot_windows(accounts, first, last, CHURN_DAYS).filter(has_online_lookback()).select(
+        "account_id", "date", churn_lost().alias("lost"), *lag, *gaps, *raw, *weekly_columns())
     gap_cols = [f"{c}_{i}" for c in LAG_MAX_FILLED for i in range(1, LOOKBACK_DAYS + 1)]
     filled = fill_with_date_max(wide, gap_cols)
     eligible = eligible_accounts(filled, latest_profiles, min_age)

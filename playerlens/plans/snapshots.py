@@ -95,7 +95,7 @@ def churn_snapshot_table(spark: SparkSession, data_dir: str, first=FIRST, last=L
     table = snapshots.churn_snapshot_table(activity, _latest_profiles(spark, data_dir), first, last)
     target = out_dir or output_path(spark, "churn_snapshots")
     dates = spark.range(1).select(F.explode(F.sequence(date_lit(first), date_lit(last))).alias("date"))
-    (table.unionByName(dates, allowMissingColumns=True).repartition("date")
+    (table.unionByName(dates, allowMissingColumns=True).hint("rebalance", "date")    # splits dates too large for one file
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target))
     written = spark.read.schema(table.schema).parquet(target).where("account_id is not null")
     return written.filter(F.col("date").between(date_lit(first), date_lit(last))).select(*table.columns)
