@@ -4,7 +4,8 @@ The cohort is the latest profile of each account whose registration business day
 range. Day d of a player is its business day minus the registration day plus one, so d = 1
 is the registration day; features read d = 1..7 and labels d = 1..180.
 
-The plan has three steps. Events in the business days the cohort can reach are reduced to
+The plan has four steps. Events are first limited to the players' own first days, before
+anything is deduplicated; most of a log is older players' events. They are reduced to
 one row per account and business day, with every per-day quantity as a conditional
 aggregate; partial aggregation before the shuffle means a very busy account costs no more
 than one row per day after it. The daily rows are then joined to the cohort on account,
@@ -49,6 +50,18 @@ def cohort_base(profiles: DataFrame, first: str | dt.date, last: str | dt.date)
         .filter(F.col("register_date").between(date_lit(first), date_lit(last))))
 
 
+def within_reach(events: DataFrame, cohort: DataFrame, horizon: int) -> DataFrame:
+    """Events of cohort players on their first seven days, and payments on the first `horizon` days.
+
+    Adaptive execution broadcasts the players while they are few.
+    """
+    players = cohort.select(F.col("account_id").alias("_player"), "register_date")
+    day = F.datediff(business_day("event_time"), "register_date")
+    reach = F.when(_name(PAYMENT), horizon).otherwise(len(DAYS))
+    return (events.join(players, F.col("account_id") == F.col("_player")).filter((day >= 0) & (day < reach))
+            .select(events.columns))
+
+
 def _name(n: str) -> Column:
     return F.col("event_name") == n
 

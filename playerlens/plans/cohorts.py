@@ -31,9 +31,12 @@ def _cohort(spark, data_dir, first, last) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str, first, last, names: Iterable[str] | None,
-              horizon: int = 7) -> DataFrame:
-    events = scan_events(spark, data_dir, first, last, names=names, lookahead_days=horizon - 1)
-    return cohort.cohort_features(_cohort(spark, data_dir, first, last), cohort.cohort_daily(events), horizon)
+              horizon: int = 7, accounts: DataFrame | None = None) -> DataFrame:
+    players = _cohort(spark, data_dir, first, last)
+    if accounts is not None:
+        players = players.join(accounts, "account_id", "left_semi")
+    events = cohort.within_reach(scan_events(spark, data_dir, first, last, names=names, lookahead_days=horizon - 1), players, horizon)
+    return cohort.cohort_features(players, cohort.cohort_daily(events), horizon)
 
 
 def cohort_base(spark: SparkSession, data_dir: str, first=FIRST, last=LAST) -> DataFrame:
@@ -112,10 +115,11 @@ def early_progress(spark: SparkSession, data_dir: str, first=FIRST, last=LAST) -
 
 
 def cohort_feature_table(spark: SparkSession, data_dir: str, first=FIRST, last=LAST,
-                         computed_at: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+                         computed_at: dt.datetime = dt.datetime(2024, 7, 1), accounts: DataFrame | None = None) -> DataFrame:
     """One row per registered player in the stored cohort layout: registration fields, the 71
-    first-week features as doubles, the four revenue labels and the computation time."""
-    feats = _features(spark, data_dir, first, last, None, HORIZON)
+    first-week features as doubles, the four revenue labels and the computation time. With
+    `accounts` (account_id), only those players."""
+    feats = _features(spark, data_dir, first, last, None, HORIZON, accounts)
     return feats.select(
         "account_id", "register_date", "register_date_utc8", "channel", "first_player", "country",
         *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playerlens.functions.time import as_date
 from playerlens.operators import publishing
+from playerlens.operators.cohort import cohort_base
 from playerlens.operators.encoding import design_frame
 from playerlens.operators.profiles import latest_versions
 from playerlens.plans import cohorts, models
@@ -102,18 +103,32 @@ def cohort_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 def cohort_feature_refresh(spark: SparkSession, data_dir: str, run_date=LAST_DAY,
                            store_dir: str | None = None) -> DataFrame:
-    """Recompute players registered 181 to 8 days before `run_date` and upsert them.
+    """Bring players registered 181 to 8 days before `run_date` up to date in the cohort store.
 
-    The store starts as the current versions of the cohort table; recomputed rows carry
-    the run time as updated_at and replace every column of the accounts they cover.
+    A new store starts as the current versions of the cohort table, and all players of the range
+    are computed. Each run notes how far the event log and the profile feed had arrived. A later
+    run on the same store computes only players with events or profile versions that arrived since,
+    however old these are, and players new in the range; no other player can have changed.
+    Computed rows carry the run date as updated_at and replace every column.
     """
     run = as_date(run_date)
+    first, last = run - dt.timedelta(days=REFRESH_FROM_DAYS), run - dt.timedelta(days=REFRESH_TO_DAYS)
     table = read_table(spark, data_dir, "ltv_cohorts")
+    events, profiles = read_table(spark, data_dir, "game_events"), read_table(spark, data_dir, "player_profiles")
     path = store_dir or _store_path(spark)
-    cohort_store.write_store(cohort_store.current_versions(table), path)
-    first = run - dt.timedelta(days=REFRESH_FROM_DAYS)
-    last = run - dt.timedelta(days=REFRESH_TO_DAYS)
-    fresh = cohorts.cohort_feature_table(spark, data_dir, first, last,
-                                         computed_at=dt.datetime(run.year, run.month, run.day))
+    runs = f"{path}_runs"
+    arrived = cohort_store.Arrived(run, events.agg(F.max("ingest_time")).first()[0], profiles.agg(F.max("row_seq")).first()[0])
+    before = cohort_store.last_run(spark, runs)
+    changed = None
+    if before is None:
+        cohort_store.write_store(cohort_store.current_versions(table), path)
+    else:
+        since = F.lit(before.events).cast("timestamp_ntz")
+        joined = cohort_base(profiles, before.run - dt.timedelta(days=REFRESH_TO_DAYS - 1), last)
+        changed = (events.filter(F.col("ingest_time") > since).select("account_id")
+                   .union(profiles.filter(F.col("row_seq") > before.profiles).select("account_id"))
+                   .union(joined.select("account_id")).distinct())
+    fresh = cohorts.cohort_feature_table(spark, data_dir, first, last, dt.datetime(run.year, run.month, run.day), changed)
     cohort_store.upsert(spark, path, fresh.select(*table.columns), output_path(spark, "_staging"))
+    cohort_store.note_run(spark, runs, arrived)
     return cohort_store.read_store(spark, path).select(*table.columns)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from playerlens.functions.time import date_lit
 from playerlens.operators.profiles import latest_versions
+from playerlens.sources.updatable import path_exists
 
 PARTITION = "register_month"
 
@@ -92,3 +94,27 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, staging_root: str
         return len(months)
     finally:
         updates.unpersist()
+
+
+@dataclass(frozen=True)
+class Arrived:
+    """A refresh and how far its inputs had arrived: the latest ingest time and profile version."""
+
+    run: dt.date
+    events: dt.datetime | None
+    profiles: int | None
+
+
+RUNS = "run date, events timestamp_ntz, profiles bigint"
+
+
+def note_run(spark: SparkSession, path: str, arrived: Arrived) -> None:
+    spark.createDataFrame([(arrived.run, arrived.events, arrived.profiles)], RUNS).coalesce(1).write.mode("append").parquet(path)
+
+
+def last_run(spark: SparkSession, path: str) -> Arrived | None:
+    """The refresh with the latest inputs, if there was one."""
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.schema(RUNS).parquet(path).orderBy(F.desc("run"), F.desc("events")).first()
+    return Arrived(row["run"], row["events"] or dt.datetime(1, 1, 1), row["profiles"] or -1) if row else None

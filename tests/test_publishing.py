@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,28 @@ def test_cohort_feature_refresh_replaces_the_refreshed_range(spark, sf001):
     assert got.join(refreshed.select("account_id"), "account_id", "left_anti").exceptAll(kept).count() == 0
 
 
+def test_refresh_of_changed_players_equals_a_full_one(spark, sf001, scratch):
+    """Events and profile versions that arrive after the first run, some of them months late, are all taken in."""
+    early, first, second = os.path.join(scratch, "early-log"), dt.date(2024, 5, 20), dt.date(2024, 6, 30)
+    for name in ("game_events", "player_profiles", "ltv_cohorts"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name == "game_events":
+            table = table.where("ingest_time < '2024-05-20'")
+        if name == "player_profiles":
+            table = table.where(F.col("updated_at") < "2024-05-20")
+        table.write.parquet(f"{early}/{name}.parquet")
+    store = os.path.join(scratch, "growing-store")
+    publishing.cohort_feature_refresh(spark, early, first, store)
+    in_steps = publishing.cohort_feature_refresh(spark, sf001, second, store).cache()
+    at_once = publishing.cohort_feature_refresh(spark, sf001, second)
+    lo, hi = (second - dt.timedelta(days=days) for days in (publishing.REFRESH_FROM_DAYS, publishing.REFRESH_TO_DAYS))
+    rows = [frame.where(F.col("register_date").between(lo, hi)).drop("updated_at").toPandas().set_index("account_id").sort_index()
+            for frame in (in_steps, at_once)]
+    assert len(rows[0]) > 20
+    pandas.testing.assert_frame_equal(*rows)
+    assert 0 < in_steps.where(F.col("updated_at") == F.lit(dt.datetime(2024, 6, 30))).count() < len(rows[0])
+
+
 def test_upsert_moves_the_only_account_of_a_month(spark, scratch):
     schema = "account_id string, register_date date, revenue double"
     path = os.path.join(scratch, "moved-store")
