@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerlens.llm.staging import Staging
 from playerlens.llm.suffixes import DEPTH, PADDING, sorted_suffixes
 from playerlens.llm.window_dedup import BYTES, cut_documents, smallest_runs, without_passages
 
@@ -173,9 +172,8 @@ def _gone(units: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def _cut_strings(near: DataFrame, staging: Staging, text_bytes: int) -> DataFrame:
+def _cut_strings(near: DataFrame, text_bytes: int) -> DataFrame:
     """What is left of the documents of `near` (doc_id, text, shared) that repeat strings."""
-    near = staging.table(near)
     spans = (near.mapInArrow(_dealt, STRETCHES).repartition(1 + text_bytes // SHARD_BYTES, "shard")
              .sortWithinPartitions("shard", "stretch", "doc_id").mapInArrow(_sorted_shard, SPANS)
              .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("repeated")))
@@ -191,7 +189,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in the order: it is left whole and takes nothing from others. Rows that repeat a doc_id are
     one document, so they take nothing from each other. Other columns are ignored.
     """
-    return without_passages(docs, BYTES, _cut_strings)
+    return without_passages(docs, BYTES, lambda near: near, _cut_strings)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

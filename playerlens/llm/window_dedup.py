@@ -185,10 +185,12 @@ def cut_documents(texts: DataFrame, rule: Passage, gone_units: Callable[[np.ndar
     return texts.mapInArrow(cut, "doc_id bigint, n_removed bigint, n_spans bigint, kept binary").dropDuplicates(["doc_id"])
 
 
-def _cut_windows(near: DataFrame, staging: Staging, text_bytes: int) -> DataFrame:
-    """What is left of the documents of `near` (doc_id, text, shared) that repeat windows."""
-    near = staging.table(near.mapInArrow(lambda batches: _windows(batches, WORDS),
-                                         "doc_id bigint, text string, windows array<bigint>"))
+def _with_windows(near: DataFrame) -> DataFrame:
+    return near.mapInArrow(lambda batches: _windows(batches, WORDS), "doc_id bigint, text string, windows array<bigint>")
+
+
+def _cut_windows(near: DataFrame, text_bytes: int) -> DataFrame:
+    """What is left of the documents of `near` (doc_id, text, windows) that repeat windows."""
     windows = near.select("doc_id", F.explode("windows").alias("window"))
     owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     repeated = (windows.join(owners, "window").where("doc_id > owner")
@@ -206,14 +208,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     no place in the order: it is left whole and takes nothing from others. Rows that repeat a
     doc_id are one document, so they take nothing from each other. Other columns are ignored.
     """
-    return without_passages(docs, WORDS, _cut_windows)
+    return without_passages(docs, WORDS, _with_windows, _cut_windows)
 
 
-def without_passages(docs: DataFrame, rule: Passage, cut_near: Callable[[DataFrame, Staging, int], DataFrame]) -> DataFrame:
+def without_passages(docs: DataFrame, rule: Passage, prepare: Callable[[DataFrame], DataFrame],
+                     cut_near: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """What is left of each document after `cut_near` has cut those that share runs with others.
 
-    `cut_near` gets their doc_id, text and shared runs, the tables of this run, and the bytes of
-    all texts. Exact copies of an earlier document go whole and are not among them.
+    `prepare` gets their doc_id, text and shared runs; `cut_near` gets its stored result and the
+    bytes of all texts. Exact copies of an earlier document go whole and are not among them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -232,9 +235,11 @@ def without_passages(docs: DataFrame, rule: Passage, cut_near: Callable[[DataFra
 
     # A copy is covered whole by the first document with its text; only first ones are compared.
     firsts = staging.table(read.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first")))
-    near = texts.where("text is not null").join(
-        shared.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "doc_id")
-    cut = cut_near(near, staging, text_bytes)
+    shared = staging.table(shared.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
+    staging.drop(packed)
+    near = staging.table(prepare(texts.where("text is not null").join(shared, "doc_id")))
+    staging.drop(shared)
+    cut = cut_near(near, text_bytes)
 
     whole = F.coalesce((F.col("first") < F.col("doc_id")) & (F.col("n_units") >= rule.length), F.lit(False))
     some = F.coalesce(F.col("n_removed") > 0, F.lit(False))
