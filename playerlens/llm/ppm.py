@@ -31,6 +31,7 @@ ORDER = 5                 # bytes of the longest context
 START = b"\n" * ORDER     # stands before every text
 END = b"\xff"             # ends every text; UTF-8 never contains it
 BLOCK_BYTES = 32 << 20    # text that one task scores at a time; a longer text is a block of its own
+SLICE_BYTES = 1 << 20     # text whose strings are counted at a time
 
 
 def gram_codes(text: bytes) -> np.ndarray:
@@ -112,15 +113,49 @@ def in_blocks(texts: DataFrame, limit: int = BLOCK_BYTES) -> DataFrame:
     return texts.mapInArrow(cut, f"{kinds}, block bigint")
 
 
+class Tally:
+    """Counts of keys, put together from slices so that memory follows the different keys and not the text."""
+
+    def __init__(self) -> None:
+        self._parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self._size = self._merged = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._parts.append(_tallied(keys, counts))
+        self._size += len(self._parts[-1][0])
+        if self._size > 2 * max(self._merged, SLICE_BYTES):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._parts) > 1:
+            keys, counts = (np.concatenate(part) for part in zip(*self._parts, strict=True))
+            self._parts = [_tallied(keys, counts)]
+        self._size = self._merged = len(self._parts[0][0])
+        return self._parts[0]
+
+
+def _slices(texts: list[bytes], training: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Texts with about SLICE_BYTES together."""
+    start, size = 0, 0
+    for stop, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= SLICE_BYTES or stop == len(texts):
+            yield texts[start:stop], training[start:stop]
+            start, size = stop, 0
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word and code of a block occurs in its training texts."""
     for batch in batches:
         blocks, training = batch.column("block").to_numpy(), batch.column("training").to_numpy(zero_copy_only=False)
         texts = [(text or b"").lower() for text in batch.column("text").cast(pa.binary()).to_pylist()]
         for block in np.unique(blocks):
-            own = np.flatnonzero(blocks == block)
-            for is_word, keys in zip((True, False), _keys([texts[i] for i in own]), strict=True):
-                found, counts = _tallied(np.concatenate(keys), np.repeat(training[own], [len(k) for k in keys]))
+            own, tallies = np.flatnonzero(blocks == block), (Tally(), Tally())
+            for part, marks in _slices([texts[i] for i in own], training[own]):
+                for tally, keys in zip(tallies, _keys(part), strict=True):
+                    tally.add(np.concatenate(keys), np.repeat(marks, [len(k) for k in keys]))
+            for is_word, tally in zip((True, False), tallies, strict=True):
+                found, counts = tally.total()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), block)), pa.array(np.full(len(found), is_word)), pa.array(found),
                      pa.array(counts)], ["block", "is_word", "key", "n"])
