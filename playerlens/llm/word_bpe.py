@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.llm.lexicon import Lexicon, compile_lexicon
+from playerlens.llm.staging import Staging
 from playerlens.session import ship_package
 
 # Parts of a word that are merged apart from each other.
@@ -130,20 +131,35 @@ def _coded(batches: Iterator[pa.RecordBatch], vocabulary: bytes, file: str) -> I
                                           pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
+def _frequent(counts: DataFrame, most: int) -> list[str]:
+    """The most frequent words of `counts` (word, n), `most` at the most.
+
+    Words are counted by the size of their count, in steps of a fiftieth; only those above the
+    lowest step that leaves few enough are fetched.
+    """
+    level = F.floor(50 * F.log("n")).cast("int")
+    lowest, words = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        words += row["count"]
+        if words > most:
+            break
+        lowest = row["level"]
+    return [] if lowest is None else sorted(row["word"] for row in counts.where(level >= lowest).select("word").collect())
+
+
 def round_trip_digests(docs: DataFrame, vocabulary: bytes, frequent_words: int = 65_536) -> DataFrame:
     """Digests of the ids of every text and of the text decoded from them.
 
     One row per row of `docs` (doc_id, text): doc_id, n_tokens, ids_sha256 (of little-endian
     unsigned 32-bit ids), decoded_sha256 (of UTF-8). `vocabulary` is the content of a tokenizer
-    file. The lexicon holds the `frequent_words` most frequent words of all texts; others are
+    file. The lexicon holds up to `frequent_words` of the most frequent words of all texts; others are
     merged when met, so its size changes no result. Null and empty texts have no tokens.
     Repeated rows are coded alike, and other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     counts = docs.where("text is not null").select("text").mapInArrow(_counted, "word string, n bigint")
-    top = [row["word"] for row in counts.groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(frequent_words).collect()]
+    top = _frequent(Staging(spark, "lexicon").table(counts.groupBy("word").agg(F.sum("n").alias("n"))), frequent_words)
     entries = dict(zip((word.encode() for word in top), WordBpe(vocabulary).encode(top), strict=True))
     file = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), file)
