@@ -11,7 +11,6 @@ place in it by its rank among the pieces of equal length.
 
 from __future__ import annotations
 
-import base64
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,18 +18,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playerlens.llm.byte_tokens import ByteTokenizer, read_ranks
 from playerlens.llm.staging import Staging
 from playerlens.session import ship_package
 
-# How the vocabulary's tokenizer splits a text before merging bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 @dataclass(frozen=True)
 class Sequences:
     """Size of a sequence, the token that ends a document, and the grid of the patterns."""
@@ -41,13 +36,6 @@ class Sequences:
     short: int = 400
 
 
-def byte_tokenizer(ranks: bytes, special: dict[str, int]) -> tiktoken.Encoding:
-    """Byte-level BPE with the given ranks; the names of special tokens are theirs in any text."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, special_tokens=special,
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-
-
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """x >= 0 that minimises |a x - b|, by the active-set method; few entries are not zero."""
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
@@ -142,12 +130,12 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 
 def _cut(batches: Iterator[pa.RecordBatch], ranks: bytes, special: dict[str, int], rule: Sequences) -> Iterator[pa.RecordBatch]:
     """Pieces of every text, numbered among those of equal length in this partition."""
-    model, seen = byte_tokenizer(ranks, special), np.zeros(rule.tokens + 1, np.int64)
+    model, seen = ByteTokenizer(read_ranks(ranks), special), np.zeros(rule.tokens + 1, np.int64)
     part = TaskContext.get().partitionId()
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            ids = np.append(model.encode_to_numpy(text or "", allowed_special="all"), rule.end).astype("<u4")
+            ids = np.append(model.encode(text or ""), rule.end).astype("<u4")
             size = len(ids)
             cuts = [0, *range(size % rule.tokens or rule.tokens, size + 1, rule.tokens)]
             for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
