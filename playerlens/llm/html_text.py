@@ -30,7 +30,7 @@ BLOCKS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article body div main section td".split())
 OMITTED = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
 CLOSING = (BLOCKS | OMITTED) - {"p"}        # their end tags also end containers left open inside
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,7 +41,8 @@ OMITTED_NAMES = re.compile(
     r"replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 # Class names that say what an element has or lacks, not what it is.
 DESCRIBING_NAMES = re.compile(r"(?:^|[_-])(?:with|without|has|no|not|hide|show)[_-]|[_-]free$", re.IGNORECASE)
-# Names that page builders also give to what surrounds the article.
+# Names that page builders also give to what surrounds the article. An element with another name
+# is read only if it holds a main heading or next to all of the text.
 LAYOUT_NAMES = frozenset("banner masthead notice notices promo promotion related share sharing sidebar social toolbar widget".split())
 SPACE = re.compile(r"\s+")
 
@@ -59,14 +60,17 @@ class PageLines(HTMLParser):
 
     def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self._kept = kept                   # elements with layout names that are read all the same
-        self._layouts = [0]                 # the element with a layout name around each such element
+        self._kept = kept                   # named elements that are read all the same
+        self._layouts = [0]                 # the named element around each such element
         self._places = [0]                  # the container around each of them
         self._unread: Counter[int] = Counter()   # characters left out for the innermost of them only
+        self._likely = {0}                  # those whose name, or a main heading inside, speaks for an article
+        self._plain: set[int] = set()       # those called by an omitted name and nothing else
+        self._tags_open: Counter[str] = Counter()
         self.lines: list[tuple[str, int, int, str]] = []
         self.parents = {0: 0}               # of containers
         self.articles: set[int] = set()
-        # tag, whether its content is omitted, container, element with a layout name around it if that is why
+        # tag, whether its content is omitted, container, named element around it if that is why
         self._open: list[tuple[str, bool, int, int]] = []
         self._text: list[str] = []
         self._last = ""                     # tag around the last text
@@ -76,18 +80,25 @@ class PageLines(HTMLParser):
         return self._open[-1][1:] if self._open else (False, 0, 0)
 
     def main_layouts(self) -> frozenset[int]:
-        """Omitted elements with layout names that hold most of the page's text.
+        """Forms and elements with omitted names that hold most of the page's text.
 
         On pages with an article, they must lie in it: a sidebar may be longer than a short article.
         """
         places = set(self.parents) if not self.articles else {
-            container for container in self.parents if self.nearest(container, self.articles | {0})}
-        sizes = Counter(self._unread)
+            container for container, article in self.nearest(self.articles | {0}).items() if article}
+        likely = {0}                        # comments and the like count only if nothing else holds the text
+        for element, around in enumerate(self._layouts):
+            if around in likely and element in self._likely:
+                likely.add(element)
+        return self._holding(places, likely, 0.5) or self._holding(places, set(range(len(self._layouts))) - self._plain, 0.95)
+
+    def _holding(self, places: set[int], elements: set[int], share: float) -> frozenset[int]:
+        """Those of `elements` with more than a share of the text that lies in none or one of them."""
+        sizes = Counter({element: size for element, size in self._unread.items() if element in elements})
         for element in range(len(self._layouts) - 1, 0, -1):
             sizes[self._layouts[element]] += sizes[element]
         total = sizes[0] + sum(len(text) for text, *_ in self.lines)
-        return frozenset(element for element, size in sizes.items() if element and 2 * size > total
-                         and self._places[element] in places)
+        return frozenset(element for element, size in sizes.items() if element and size > share * total and self._places[element] in places)
 
     def inside(self, container: int) -> list[bool]:
         """Whether each line lies in a container; 0 is the whole page."""
@@ -97,11 +108,12 @@ class PageLines(HTMLParser):
                 found.add(child)
         return [own in found for _, _, own, _ in self.lines]
 
-    def nearest(self, container: int, wanted: set[int]) -> int:
-        """The first of the `wanted` containers from this one outwards."""
-        while container not in wanted:
-            container = self.parents[container]
-        return container
+    def nearest(self, wanted: set[int]) -> dict[int, int]:
+        """For every container the first of the `wanted` ones, 0 among them, from itself outwards."""
+        found: dict[int, int] = {}
+        for container, parent in self.parents.items():
+            found[container] = container if container in wanted else found[parent]
+        return found
 
     def break_line(self) -> None:
         text = SPACE.sub(" ", "".join(self._text)).strip()
@@ -120,23 +132,31 @@ class PageLines(HTMLParser):
             return
         if tag in BLOCKS:                   # a new block ends a paragraph that was left open
             while self._open and self._open[-1][0] not in BLOCKS and any(name == "p" for name, *_ in self._open[-8:]):
-                self._open.pop()
+                self._close(len(self._open) - 1)
             if self._open and self._open[-1][0] == "p":
-                self._open.pop()
+                self._close(len(self._open) - 1)
         omitted, container, layout = self._here()
         named = dict(attrs) if attrs else {}
-        inside = any(name in ("article", "main") for name, *_ in self._open) if tag == "header" else False
+        inside = self._tags_open["article"] or self._tags_open["main"]
+        if tag in ("h1", "article", "main"):
+            around = layout
+            while around not in self._likely:
+                self._likely.add(around)
+                around = self._layouts[around]
         if not omitted or layout:
             if (tag in OMITTED or (tag == "header" and not inside) or "hidden" in named
                     or (named.get("role") or "").lower() in OMITTED_ROLES):
                 omitted, layout = True, 0
-            elif named and tag not in ("html", "body", "article", "main"):
-                names = omitted_names(f"{named.get('class') or ''} {named.get('id') or ''}")
-                if names - LAYOUT_NAMES:
-                    omitted, layout = True, 0
-                elif names:
+            elif tag == "form" or (named and tag not in ("html", "body", "article", "main")):
+                called = f"{named.get('class') or ''} {named.get('id') or ''}"
+                names = {tag} if tag == "form" else omitted_names(called)
+                if names:
                     self._layouts.append(layout)
                     self._places.append(container)
+                    if names <= LAYOUT_NAMES:
+                        self._likely.add(len(self._layouts) - 1)
+                    if tag != "form" and names.issuperset(called.lower().split()):
+                        self._plain.add(len(self._layouts) - 1)
                     if omitted or len(self._layouts) - 1 not in self._kept:
                         omitted, layout = True, len(self._layouts) - 1
         if tag in CONTAINERS:
@@ -145,6 +165,12 @@ class PageLines(HTMLParser):
             if tag in ("article", "main") and not omitted:
                 self.articles.add(container)
         self._open.append((tag, omitted, container, layout))
+        self._tags_open[tag] += 1
+
+    def _close(self, place: int) -> None:
+        """End the open element at `place` and all inside it."""
+        self._tags_open.subtract(tag for tag, *_ in self._open[place:])
+        del self._open[place:]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -155,9 +181,11 @@ class PageLines(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self.break_line()
+        if not self._tags_open[tag]:
+            return
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place][0] == tag:
-                del self._open[place:]
+                self._close(place)
                 break
             if self._open[place][0] in CONTAINERS and (tag not in CLOSING):
                 break                       # ends of paragraphs and inline tags do not close what lies around their container
@@ -215,9 +243,10 @@ def main_text(html: str) -> str:
     upper = ratios >= content_threshold(ratios)
     mass: Counter[int] = Counter()
     for (_, _, container, _), size, chosen in zip(page.lines, sizes.tolist(), upper, strict=True):
-        while chosen and container:
-            mass[container] += size
-            container = page.parents[container]
+        mass[container] += size if chosen else 0
+    for container in range(len(page.parents) - 1, 0, -1):      # containers come after those around them
+        mass[page.parents[container]] += mass[container]
+    del mass[0]
     total = int(sizes[upper].sum())
     best = [c for c in sorted(page.articles) if 2 * mass[c] > total][:1]
     if best:
@@ -229,7 +258,8 @@ def main_text(html: str) -> str:
         article = page.parents[article]
     content = [c for (_, _, c, tag), chosen in zip(page.lines, upper.tolist(), strict=True)
                if chosen or tag == "h1" or (tag in HEADINGS and c in around)]
-    article = min((page.nearest(c, around) for c in {*content, core}), default=0)
+    nearest = page.nearest(around)
+    article = min(nearest[c] for c in {*content, core})
     return "\n".join(text for (text, _, _, tag), own, main in zip(
         page.lines, page.inside(article), page.inside(core), strict=True) if main or (own and tag != "a"))
 
