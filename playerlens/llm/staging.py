@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playerlens.session import checkpoint_dir
 
 
+# Makes Spark remove the shuffle files of a query when it ends; a written table doesn't need them.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Staging:
     """Writes tables of one run and drops those that later steps no longer read."""
 
@@ -26,7 +30,15 @@ class Staging:
         """The rows of `df`, computed once and read back from shared storage."""
         self._count += 1
         path = f"{self._folder}/{self._count}"
-        df.write.parquet(path)
+        before = self._spark.conf.get(CLEANUP, None)
+        self._spark.conf.set(CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self._spark.conf.unset(CLEANUP)
+            else:
+                self._spark.conf.set(CLEANUP, before)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, table: DataFrame) -> None:
