@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from playerlens.functions.time import as_date
 from playerlens.operators import publishing
-from playerlens.operators.cohort import cohort_base
+from playerlens.operators.cohort import cohort_base, cohort_daily, within_reach
 from playerlens.operators.encoding import design_frame
+from playerlens.operators.payback import weekly_payback
 from playerlens.operators.profiles import latest_versions
 from playerlens.plans import cohorts, models
+from playerlens.schema import PAYMENT
 from playerlens.session import output_path
 from playerlens.sources import cohort_store, reports
 from playerlens.sources.tables import read_table, scan_events
@@ -81,6 +83,44 @@ def revenue_scoring(spark: SparkSession, data_dir: str, first=models.SCORE_FIRST
     return scored
 
 
+def weekly_marketing_payback(spark: SparkSession, data_dir: str, last_day: dt.date = LAST_DAY,
+                             cost_per_player: float = 3.0) -> DataFrame:
+    """Whether each week's marketing cost is earned back: cost, revenue so far, payback day and expected return."""
+    players = cohort_base(read_table(spark, data_dir, "player_profiles"), dt.date(1900, 1, 1), dt.date(9999, 12, 31))
+    paid = cohort_daily(within_reach(scan_events(spark, data_dir, names=[PAYMENT]), players, cohorts.HORIZON))
+    return weekly_payback(players, paid.select("account_id", "real_date", F.col("pay_sum").alias("money")),
+                          _forecasts(spark, data_dir), cost_per_player, last_day)
+
+
+def new_player_forecast_run(spark: SparkSession, data_dir: str, run_date=dt.date(2023, 5, 22), out_dir: str | None = None,
+                            repeats: int = models.modeling.REPEATS) -> DataFrame:
+    """Weekly production run: forecast the 180-day revenue of the newest players with a full first week.
+
+    Trains and saves the month's model, scores players registered 14 to 8 days before `run_date`
+    by their first-week events, adds the forecasts to the stored ones and writes the tracking
+    envelopes. A rerun replaces the forecasts of its run date.
+    """
+    run = as_date(run_date)
+    target = out_dir or output_path(spark, "forecast_runs")
+    window = models.evaluation.window_bounds(models.evaluation.prediction_month(run))
+    model, _, _ = models.modeling.train_model(models.cohort_range_rows(spark, data_dir, *window), repeats=repeats)
+    reports.save_model(spark, f"{target}/models/{run:%Y%m}", model)
+
+    players = cohorts.cohort_feature_table(spark, data_dir, run - dt.timedelta(days=14), run - dt.timedelta(days=8))
+    design = design_frame(players, model.encoders, label=None, keep=("account_id", "register_date"))
+    scored = design.select("account_id", "register_date", model.prediction().alias("pred_revenue"),
+                           F.lit(run.year * 100 + run.month).cast("bigint").alias("model_month"),
+                           F.lit(dt.datetime(run.year, run.month, run.day)).cast("timestamp_ntz").alias("scored_at"))
+    (scored.withColumn("run_date", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(f"{target}/forecasts"))
+    stored = spark.read.parquet(f"{target}/forecasts").where(F.col("run_date") == F.lit(run)).select(scored.columns)
+    keyed = publishing.with_event_keys(stored.select("account_id", "register_date", "model_month", F.col("pred_revenue").alias("pred")),
+                                       "register_date")
+    reports.write_json_lines(publishing.envelope_json(publishing.envelopes(keyed, dt.datetime.now(dt.timezone.utc))),
+                             f"{target}/envelopes/{run:%Y-%m-%d}")
+    return stored
+
+
 def _store_path(spark: SparkSession) -> str:
     return output_path(spark, "cohort_store", uuid.uuid4().hex)
 

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playerlens.operators.publishing import envelope_json, envelopes
-from playerlens.plans import models, publishing
+from playerlens.plans import cohorts, models, publishing
 from playerlens.plans.reference import reference_sql
-from playerlens.sources import cohort_store
+from playerlens.schema import FEATURE_COLUMNS
+from playerlens.sources import cohort_store, reports
 from tests.conftest import duckdb_frame, frames_equal
 
 
@@ -30,6 +31,28 @@ def test_forecast_accuracy_review_matches_reference(spark, request, folder):
     frames_equal(got, duckdb_frame(reference_sql("forecast_accuracy_review"), data_dir), ["week_start"])
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_weekly_marketing_payback_matches_reference(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = publishing.weekly_marketing_payback(spark, data_dir)
+    frames_equal(got, duckdb_frame(reference_sql("weekly_marketing_payback"), data_dir), ["week_start"])
+
+
+def test_forecast_run_can_be_repeated(spark, sf001, scratch):
+    target, run = os.path.join(scratch, "forecast-run"), dt.date(2023, 5, 22)
+    runs = [publishing.new_player_forecast_run(spark, sf001, run, target, repeats=2).toPandas() for _ in range(2)]
+    assert len(runs[0]) > 0 and set(runs[0]["model_month"]) == {202305}
+    assert runs[0]["register_date"].between(run - dt.timedelta(days=14), run - dt.timedelta(days=8)).all()
+    assert spark.read.parquet(f"{target}/forecasts").count() == len(runs[1])
+    model = reports.load_model(spark, f"{target}/models/202305").coefficients
+    players = cohorts.cohort_feature_table(spark, sf001, run - dt.timedelta(days=14), run - dt.timedelta(days=8)).toPandas()
+    numeric = players.set_index("account_id")[list(FEATURE_COLUMNS)].fillna(0)
+    explained = numeric @ pandas.Series(model)[list(FEATURE_COLUMNS)] + model["intercept"]
+    rest = runs[1].set_index("account_id")["pred_revenue"] - explained        # what the three encoded categories add
+    same = players.groupby(["channel", "first_player", "country"], dropna=False)["account_id"].apply(list)
+    assert all(rest[ids].max() - rest[ids].min() < 1e-6 for ids in same)
+
+
 def test_event_key_example(spark):
     df = spark.createDataFrame([("123456", dt.date(2025, 1, 4), 1.0, 202501, dt.datetime(2025, 1, 5))],
                                "account_id string, register_date date, pred_revenue double, model_month bigint, "
