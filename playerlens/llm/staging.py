@@ -26,7 +26,7 @@ class Staging:
         """The rows of `df`, computed once and read back from shared storage."""
         self._count += 1
         path = f"{self._folder}/{self._count}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, table: DataFrame) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.llm.suffixes import DEPTH, PADDING, sorted_suffixes
-from playerlens.llm.window_dedup import BYTES, cut_documents, smallest_runs, without_passages
+from playerlens.llm.window_dedup import BYTES, bucket_count, cut_documents, near_shared, smallest_runs, without_passages
 
 GROUP_BYTES = 4 << 20    # text whose equal stretches are looked for at a time
 SHARD_BYTES = 4 << 20    # text of the corpus for each shard
@@ -33,16 +33,15 @@ STRETCHES = "shard bigint, doc_id bigint, places array<int>, stretch binary, spa
 SPANS = "doc_id bigint, spans array<bigint>"
 
 
-def _stretches(text: bytes, shared: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+def _stretches(text: bytes, shared: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
     """Smallest run, place and text of every stretch around a shared run."""
     places, runs = smallest_runs(BYTES.units(text)[0], BYTES)
     if not len(places):
         return
     starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
     ends = np.append(starts[1:], len(places)) + DEPTH - 1
-    keys = runs[places[starts]]
-    near = np.isin(keys, shared)
-    for key, start, end in zip(keys[near].view(np.int64).tolist(), starts[near].tolist(), ends[near].tolist(), strict=True):
+    near = near_shared(places[starts], runs, shared, buckets)
+    for key, start, end in zip(runs[places[starts]][near].view(np.int64).tolist(), starts[near].tolist(), ends[near].tolist(), strict=True):
         yield key, start, text[start:end]
 
 
@@ -55,7 +54,7 @@ def _grouped(batch: pa.RecordBatch) -> Iterator[list[tuple[int, bytes, np.ndarra
     group, size = [], 0
     for row in np.argsort(batch.column("doc_id").to_numpy(), kind="stable").tolist():
         text = batch.column("text")[row].as_buffer().to_pybytes()
-        group.append((batch.column("doc_id")[row].as_py(), text, batch.column("shared")[row].values.to_numpy().view(np.uint64)))
+        group.append((batch.column("doc_id")[row].as_py(), text, batch.column("shared")[row].values.to_numpy()))
         size += len(text)
         if size >= GROUP_BYTES:
             yield group
@@ -64,7 +63,7 @@ def _grouped(batch: pa.RecordBatch) -> Iterator[list[tuple[int, bytes, np.ndarra
         yield group
 
 
-def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Stretches with their shard, and spans already known to repeat."""
     schema = pa.schema([("shard", pa.int64()), ("doc_id", pa.int64()), ("places", pa.list_(pa.int32())),
                         ("stretch", pa.binary()), ("spans", pa.list_(pa.int64()))])
@@ -73,7 +72,7 @@ def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             holders: dict[bytes, tuple[int, int, list[int]]] = {}
             known = defaultdict(list)
             for doc_id, text, shared in group:
-                for key, place, stretch in _stretches(text, shared):
+                for key, place, stretch in _stretches(text, shared, buckets):
                     holder = holders.setdefault(stretch, (key, doc_id, []))
                     if holder[1] == doc_id:
                         holder[2].append(place)
@@ -174,7 +173,8 @@ def _gone(units: np.ndarray, spans: np.ndarray) -> np.ndarray:
 
 def _cut_strings(near: DataFrame, text_bytes: int) -> DataFrame:
     """What is left of the documents of `near` (doc_id, text, shared) that repeat strings."""
-    spans = (near.mapInArrow(_dealt, STRETCHES).repartition(1 + text_bytes // SHARD_BYTES, "shard")
+    buckets = bucket_count(text_bytes)
+    spans = (near.mapInArrow(lambda batches: _dealt(batches, buckets), STRETCHES).repartition(1 + text_bytes // SHARD_BYTES, "shard")
              .sortWithinPartitions("shard", "stretch", "doc_id").mapInArrow(_sorted_shard, SPANS)
              .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("repeated")))
     return cut_documents(near.select("doc_id", "text").join(spans, "doc_id"), BYTES, _gone)
@@ -189,7 +189,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in the order: it is left whole and takes nothing from others. Rows that repeat a doc_id are
     one document, so they take nothing from each other. Other columns are ignored.
     """
-    return without_passages(docs, BYTES, lambda near: near, _cut_strings)
+    return without_passages(docs, BYTES, lambda near, buckets: near, _cut_strings)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ Two equal windows have equal parts, and so agree on which of their shorter runs
 smallest hash. These runs are looked up first. Only windows around a run that two documents
 share can repeat, and only those are counted. No repeated window is lost by this.
 
-Runs travel in packed arrays, one per batch and bucket. A run that several documents of a
-batch share is known to repeat and travels once, so a very frequent run adds one entry per
-batch to its bucket, however many documents hold it.
+Runs travel in packed arrays, one per batch and bucket. Inside a bucket, whose size does not
+grow with the corpus, half of a hash tells runs apart; two that agree by chance only add windows
+to compare. A run that several documents of a batch share is known to repeat and travels once,
+so a very frequent run adds one entry per batch to its bucket, however many documents hold it.
 """
 
 from __future__ import annotations
@@ -71,6 +72,15 @@ def smallest_runs(units: np.ndarray, rule: Passage) -> tuple[np.ndarray, np.ndar
     return np.arange(len(runs) - width + 1) + sliding_window_view(runs, width).argmin(axis=1), runs
 
 
+def bucket_count(text_bytes: int) -> int:
+    return 1 + text_bytes // BUCKET_BYTES
+
+
+def run_names(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of every run in the upper half, and half of its hash in the lower half."""
+    return (hashes % np.uint64(buckets) << np.uint64(32) | hashes >> np.uint64(32)).view(np.int64)
+
+
 def covered_units(starts: np.ndarray, n_units: int, length: int) -> np.ndarray:
     """Mask of the units that windows at `starts` cover."""
     edges = np.zeros(n_units + 1, np.int64)
@@ -84,7 +94,7 @@ def _by_document(docs: np.ndarray, keys: np.ndarray) -> list[pa.Array]:
     order = np.argsort(docs, kind="stable")
     owners, starts = np.unique(docs[order], return_index=True)
     return [pa.array(owners, pa.int64()), pa.ListArray.from_arrays(
-        pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(keys[order].view(np.int64)))]
+        pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(keys[order], pa.int64()))]
 
 
 def _summed_up(batches: Iterator[pa.RecordBatch], rule: Passage) -> Iterator[pa.RecordBatch]:
@@ -109,8 +119,8 @@ def _runs(batches: Iterator[pa.RecordBatch], rule: Passage, buckets: int) -> Ite
         found = []
         for text in batch.column("text").cast(pa.binary()).to_pylist():
             places, hashes = smallest_runs(rule.units(text)[0], rule)
-            found.append(np.unique(hashes[places[np.append(True, places[1:] != places[:-1])]]) if len(places) else hashes[:0])
-        keys, docs = np.concatenate([np.empty(0, np.uint64), *found]), np.repeat(ids, [len(own) for own in found])
+            found.append(np.unique(run_names(hashes[np.unique(places)], buckets)))
+        keys, docs = np.concatenate([np.empty(0, np.int64), *found]), np.repeat(ids, [len(own) for own in found])
         if not len(keys):    # every text is shorter than a window
             continue
         order = np.argsort(keys, kind="stable")
@@ -123,36 +133,43 @@ def _runs(batches: Iterator[pa.RecordBatch], rule: Passage, buckets: int) -> Ite
             [owners, lists, *(pa.nulls(len(owners), kind) for kind in (pa.int32(), pa.binary(), pa.binary()))],
             ["doc_id", "shared", "bucket", "keys", "docs"])
         keys, docs = keys[first], np.where(several, NOBODY, docs[first])
-        place = (keys % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(place, kind="stable")
-        used, starts = np.unique(place[order], return_index=True)
-        cuts = list(zip(starts, np.append(starts[1:], len(order)), strict=True))
+        place = keys >> 32
+        order = np.lexsort((docs, place))     # equal neighbours in `docs` take little room once compressed
+        keys, docs = keys[order].astype(np.uint32), docs[order]
+        used, starts = np.unique(place, return_index=True)
+        cuts = list(zip(starts, np.append(starts[1:], len(place)), strict=True))
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.list_(pa.int64())), pa.array(used, pa.int32()),
-             pa.array([keys[order[a:b]].tobytes() for a, b in cuts], pa.binary()),
-             pa.array([docs[order[a:b]].tobytes() for a, b in cuts], pa.binary())],
+             pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
+             pa.array([docs[a:b].tobytes() for a, b in cuts], pa.binary())],
             ["doc_id", "shared", "bucket", "keys", "docs"])
 
 
 def _met(bucket: pa.Table) -> pa.Table:
     """Runs of one bucket that more than one batch holds, by document."""
     keys, docs = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
-                  for name, kind in (("keys", np.uint64), ("docs", np.int64)))
+                  for name, kind in (("keys", np.uint32), ("docs", np.int64)))
     order = np.argsort(keys)
     keys, docs = keys[order], docs[order]
     same = keys[1:] == keys[:-1]
     shared = (np.append(same, False) | np.append(False, same)) & (docs != NOBODY)
-    return pa.table(_by_document(docs[shared], keys[shared]), names=["doc_id", "shared"])
+    names = bucket.column("bucket")[0].as_py() << 32 | keys[shared].astype(np.int64)
+    return pa.table(_by_document(docs[shared], names), names=["doc_id", "shared"])
+
+
+def near_shared(places: np.ndarray, runs: np.ndarray, shared: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of the windows with smallest runs at `places` have one that another document shares."""
+    return np.isin(run_names(runs[places], buckets), shared)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], rule: Passage) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], rule: Passage, buckets: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the windows around runs that another document shares."""
     for batch in batches:
         found = []
         for text, shared in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("shared"), strict=True):
             units, _ = rule.units(text)
             places, runs = smallest_runs(units, rule)
-            near = np.isin(runs, shared.values.to_numpy().view(np.uint64))[places]
+            near = near_shared(places, runs, shared.values.to_numpy(), buckets)
             found.append(np.unique(window_hashes(units, rule.length)[near]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text"), pa.array(found, pa.list_(pa.int64()))],
@@ -172,21 +189,26 @@ def cut_documents(texts: DataFrame, rule: Passage, gone_units: Callable[[np.ndar
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, spans, kept = [], [], []
+            removed, spans, digests, kept = [], [], [], []
             for text, repeated in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("repeated"), strict=True):
                 hashes, units = rule.units(text)
                 gone = gone_units(hashes, repeated.values.to_numpy())
                 removed.append(int(gone.sum()))
                 spans.append(int((gone & ~np.append(False, gone[:-1])).sum()))
                 kept.append(rule.joined(units, ~gone))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                                              pa.array(kept, pa.binary())], ["doc_id", "n_removed", "n_spans", "kept"])
+                digests.append(sha256(kept[-1]).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                 pa.array(digests, pa.string()), pa.array(kept, pa.binary())],
+                ["doc_id", "n_removed", "n_spans", "kept_digest", "kept"])
 
-    return texts.mapInArrow(cut, "doc_id bigint, n_removed bigint, n_spans bigint, kept binary").dropDuplicates(["doc_id"])
+    return texts.mapInArrow(cut, "doc_id bigint, n_removed bigint, n_spans bigint, kept_digest string, kept binary"
+                            ).dropDuplicates(["doc_id"])
 
 
-def _with_windows(near: DataFrame) -> DataFrame:
-    return near.mapInArrow(lambda batches: _windows(batches, WORDS), "doc_id bigint, text string, windows array<bigint>")
+def _with_windows(near: DataFrame, buckets: int) -> DataFrame:
+    return near.mapInArrow(lambda batches: _windows(batches, WORDS, buckets),
+                           "doc_id bigint, text string, windows array<bigint>")
 
 
 def _cut_windows(near: DataFrame, text_bytes: int) -> DataFrame:
@@ -211,11 +233,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return without_passages(docs, WORDS, _with_windows, _cut_windows)
 
 
-def without_passages(docs: DataFrame, rule: Passage, prepare: Callable[[DataFrame], DataFrame],
+def without_passages(docs: DataFrame, rule: Passage, prepare: Callable[[DataFrame, int], DataFrame],
                      cut_near: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """What is left of each document after `cut_near` has cut those that share runs with others.
 
-    `prepare` gets their doc_id, text and shared runs; `cut_near` gets its stored result and the
+    `prepare` gets their doc_id, text and shared runs, and the number of buckets of runs; `cut_near` gets its stored result and the
     bytes of all texts. Exact copies of an earlier document go whole and are not among them.
     """
     spark = docs.sparkSession
@@ -225,7 +247,7 @@ def without_passages(docs: DataFrame, rule: Passage, prepare: Callable[[DataFram
     read = staging.table(texts.mapInArrow(lambda batches: _summed_up(batches, rule),
                                           "doc_id bigint, n_units bigint, digest string"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + text_bytes // BUCKET_BYTES
+    buckets = bucket_count(text_bytes)
     packed = staging.table(texts.where("doc_id is not null and text is not null").mapInArrow(
         lambda batches: _runs(batches, rule, buckets), RUNS))
     met = packed.where("bucket is not null").select("bucket", "keys", "docs").groupBy("bucket").applyInArrow(
@@ -237,7 +259,7 @@ def without_passages(docs: DataFrame, rule: Passage, prepare: Callable[[DataFram
     firsts = staging.table(read.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first")))
     shared = staging.table(shared.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
     staging.drop(packed)
-    near = staging.table(prepare(texts.where("text is not null").join(shared, "doc_id")))
+    near = staging.table(prepare(texts.where("text is not null").join(shared, "doc_id"), buckets))
     staging.drop(shared)
     cut = cut_near(near, text_bytes)
 
@@ -248,5 +270,5 @@ def without_passages(docs: DataFrame, rule: Passage, prepare: Callable[[DataFram
         "doc_id", "n_units",
         F.when(whole, F.col("n_units")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("bigint").alias("n_removed"),
         F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("bigint").alias("n_spans"),
-        F.when(whole, F.sha2(nothing, 256)).when(some, F.sha2("kept", 256)).otherwise(F.col("digest")).alias("digest"),
+        F.when(whole, F.sha2(nothing, 256)).when(some, F.col("kept_digest")).otherwise(F.col("digest")).alias("digest"),
         F.when(whole, nothing).when(some, F.col("kept")).alias("kept")))
