@@ -156,23 +156,26 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     tally.add(np.concatenate(keys), np.repeat(marks, [len(k) for k in keys]))
             for is_word, tally in zip((True, False), tallies, strict=True):
                 found, counts = tally.total()
+                order = np.argsort(found)       # neighbours that begin alike take less room in shuffles
+                found, counts = found[order], counts[order]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), block)), pa.array(np.full(len(found), is_word)), pa.array(found),
                      pa.array(counts)], ["block", "is_word", "key", "n"])
 
 
 def _scored(docs: pa.Table, known: pa.Table, tokens: int, words: int) -> pa.Table:
+    """Scores of the texts of a block, from the values of all its words and codes, some given twice."""
     is_word = known.column("is_word").to_numpy()
     keys, values = known.column("key").to_numpy(), known.column("value").to_numpy()
-    counts, scores = pd.Index(keys[is_word]), pd.Index(keys[~is_word])
-    count_of, score_of = values[is_word], values[~is_word]
+    (counts, first_count), (scores, first_score) = (np.unique(keys[own], return_index=True) for own in (is_word, ~is_word))
+    count_of, score_of = values[is_word][first_count], values[~is_word][first_score]
     rows = []
     for text in docs.column("text").cast(pa.binary()).to_pylist():
         (own_words,), (codes,) = _keys([(text or b"").lower()])
-        times = count_of[counts.get_indexer(own_words)]
+        times = count_of[np.searchsorted(counts, own_words)]
         rows.append((len(times), int((times > 0).sum()),
                      float(np.log10((times + 0.5) / (tokens + 0.5 * (words + 1))).sum()),
-                     float(score_of[scores.get_indexer(codes)].sum())))
+                     float(score_of[np.searchsorted(scores, codes)].sum())))
     n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ((), (), (), ())
     return pa.table({"doc_id": docs.column("doc_id"), "held_out": pa.compute.invert(docs.column("training")),
                      "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
@@ -213,7 +216,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     scores = codes.groupBy(F.pmod(F.xxhash64(context), F.lit(256)).alias("part")).applyInPandas(
         scored_codes, "is_word boolean, key bigint, value double")
     values = scores.union(words.select(F.lit(True), "key", F.col("n").cast("double")))
-    known = counted.select("block", "is_word", "key").distinct().join(values, ["is_word", "key"])
+    known = counted.select("block", "is_word", "key").join(values, ["is_word", "key"])
     tokens, kinds = int(learnt["tokens"] or 0), int(learnt["words"])
     return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         lambda left, right: _scored(left, right, tokens, kinds),
