@@ -90,7 +90,8 @@ def with_next(docs: DataFrame, columns: list[str], partitions: int) -> DataFrame
     """`docs` with a struct `next` of `columns` of the next row in descending doc_id order.
 
     The last row is followed by the first. Rows are dealt into ranges of doc_id; the first row
-    of each range is also put at the end of the range before it, so one shuffle is enough.
+    of each range is also put at the end of the range before it, so one shuffle is enough. Every
+    range has a partition of its own.
     Rows without doc_id come last; equal ones are ordered by `columns`.
     """
     bounds = docs.agg(F.percentile_approx("doc_id", [i / partitions for i in range(1, partitions)], 10000)
@@ -107,7 +108,7 @@ def with_next(docs: DataFrame, columns: list[str], partitions: int) -> DataFrame
     leads = F.col("doc_id").isNull() | F.col("doc_id").isin([row["head"] for row in heads if row["head"] is not None])
     copies = F.when(leads, F.array(own, guest)).otherwise(F.array(own))
     order = Window.partitionBy("_at.range").orderBy("_at.guest", F.col("doc_id").desc_nulls_last(), *columns)
-    return (ranged.withColumn("_at", F.explode(copies)).drop("_range")
+    return (ranged.withColumn("_at", F.explode(copies)).drop("_range").repartitionById(partitions, F.col("_at.range"))
             .withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not _at.guest").drop("_at"))
 
 
