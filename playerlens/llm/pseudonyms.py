@@ -73,7 +73,7 @@ PRINTED = tuple(rf"(?<![0-9])(?=({groups})(?![0-9]))" for groups in (
 CYCLE_START, CYCLE_DAYS, CYCLE_PART = "1700-01-01", 146097, 773
 
 
-def permute(cells: Column, key: str, kind: str, back: bool = False) -> Column:
+def permute(cells: Column, key: Column, kind: str, back: bool = False) -> Column:
     """Permute an array of structs (value, size), each value from 0 to below its size.
 
     Each round shifts one half of the values by amounts drawn from a keyed digest of the
@@ -82,7 +82,7 @@ def permute(cells: Column, key: str, kind: str, back: bool = False) -> Column:
     def shifted(side: Column, other: Column, turn: Column) -> Column:
         told = F.array_join(F.transform(other, lambda cell: cell["value"].cast("string")), ",")
         draw = lambda i: F.conv(F.substring(F.sha2(F.concat_ws(
-            "|", F.lit(key), F.lit(kind), turn, i, told), 256), 1, 12), 16, 10).cast("bigint")
+            "|", key, F.lit(kind), turn, i, told), 256), 1, 12), 16, 10).cast("bigint")
         return F.transform(side, lambda cell, i: F.struct(
             F.pmod(cell["value"] + F.lit(-1 if back else 1) * F.pmod(draw(i), cell["size"]), cell["size"]).alias("value"),
             cell["size"].alias("size")))
@@ -104,7 +104,7 @@ def _cell(value: Column, size: Column | int) -> Column:
 
 
 def _by_character(text: Column, first: Callable[[Column, Column], Column], size: Callable[[Column, Column], Column],
-                  key: str, kind: str, back: bool) -> Column:
+                  key: Column, kind: str, back: bool) -> Column:
     """Permute the characters of `text` within ranges: `first` and `size` of each one's range."""
     def written(chars: Column) -> Column:
         cells = F.transform(chars, lambda c, i: _cell(F.ascii(c) - first(c, i), size(c, i)))
@@ -114,7 +114,7 @@ def _by_character(text: Column, first: Callable[[Column, Column], Column], size:
     return let(F.split(text, ""), written)
 
 
-def _letters_and_digits(text: Column, key: str, kind: str, back: bool) -> Column:
+def _letters_and_digits(text: Column, key: Column, kind: str, back: bool) -> Column:
     """Digits stay digits and letters stay letters of their case; in hexadecimal text, up to f."""
     letters = F.when(text.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
     first = lambda c, i: (F.when(c.rlike("[0-9]"), 48).when(c.rlike("[a-z]"), 97)
@@ -130,7 +130,7 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value)
 
 
-def _card(value: Column, key: str, back: bool) -> Column:
+def _card(value: Column, key: Column, back: bool) -> Column:
     """All digits but the last are permuted; the last one becomes the right check digit."""
     digit = lambda c, i: F.when(c.rlike("[0-9]"), 10).otherwise(1)
     start = lambda c, i: F.when(c.rlike("[0-9]"), 48).otherwise(F.ascii(c))
@@ -139,7 +139,7 @@ def _card(value: Column, key: str, back: bool) -> Column:
         -_luhn_sum(F.concat(F.regexp_replace(b, "[^0-9]", ""), F.lit("0"))), F.lit(10)).cast("string")))
 
 
-def _phone(value: Column, key: str, back: bool) -> Column:
+def _phone(value: Column, key: Column, back: bool) -> Column:
     """The ten last digits are permuted; area and exchange start with 2 to 9 if they did before."""
     national = F.regexp_extract(value, r"(\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4})$", 1)
     order = lambda i: F.length(F.regexp_replace(F.substring(national, F.lit(1), i + 1), "[^0-9]", ""))
@@ -150,7 +150,7 @@ def _phone(value: Column, key: str, back: bool) -> Column:
                     _by_character(national, first, size, key, "phone", back))
 
 
-def _grouped(value: Column, key: str, back: bool) -> Column:
+def _grouped(value: Column, key: Column, back: bool) -> Column:
     """Digits are permuted after the country code, so that each group still begins as its pattern asks."""
     national = F.regexp_replace(value, f"^{COUNTRY_CODE}", "")
     before = lambda i, k: F.when(i >= k, F.substring(national, i - k + 1, F.lit(1))).otherwise("")
@@ -176,7 +176,7 @@ def _is_account(value: Column) -> Column:
     return value.rlike(f"^{IBAN}$") & F.substring(value, 3, 2).between("02", "98") & (_account_rest(value) == 1)
 
 
-def _account(value: Column, key: str, back: bool) -> Column:
+def _account(value: Column, key: Column, back: bool) -> Column:
     """Letters and digits after the check digits are permuted, and the check digits made right."""
     first = lambda c, i: F.when(c.rlike("[0-9]"), 48).when(c.rlike("[A-Z]"), 65).otherwise(F.ascii(c))
     size = lambda c, i: F.when(c.rlike("[0-9]"), 10).when(c.rlike("[A-Z]"), 26).otherwise(1)
@@ -186,12 +186,12 @@ def _account(value: Column, key: str, back: bool) -> Column:
                    "string"), 2, "0"), rest))
 
 
-def _address(value: Column, key: str, back: bool) -> Column:
+def _address(value: Column, key: Column, back: bool) -> Column:
     cells = F.transform(F.split(value, r"\."), lambda part: _cell(part, 256))
     return F.array_join(F.transform(permute(cells, key, "address", back), lambda cell: cell["value"].cast("string")), ".")
 
 
-def _date(value: Column, key: str, back: bool) -> Column:
+def _date(value: Column, key: Column, back: bool) -> Column:
     """Calendar days move within their 400-year cycle. Slashes are read month first, else day first."""
     def moved(day: Column, notation: str) -> Column:
         number = F.datediff(day, F.lit(CYCLE_START).cast("date"))
@@ -211,7 +211,7 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _word(value: Column, key: str, back: bool) -> Column:
+def _word(value: Column, key: Column, back: bool) -> Column:
     """The pseudonym of an e-mail address, access token or bank account without spaces."""
     local = F.substring_index(value, "@", 1)
     return F.when(value.contains("@"), F.concat(
@@ -219,7 +219,7 @@ def _word(value: Column, key: str, back: bool) -> Column:
     ).when(_is_account(value), _account(value, key, back)).otherwise(_letters_and_digits(value, key, "token", back))
 
 
-def _number(value: Column, key: str, back: bool) -> Column:
+def _number(value: Column, key: Column, back: bool) -> Column:
     """The pseudonym of a found number, or null if it is not valid."""
     full = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(full(ADDRESS), F.when(F.forall(F.split(value, r"\."), lambda part: part.cast("int") < 256),
@@ -262,11 +262,12 @@ def _replaced(text: Column, pattern: Column, change: Callable[[Column], Column],
                         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), changed).alias("found")), joined)
 
 
-def pseudonymise(text: Column, key: str, back: bool = False) -> Column:
+def pseudonymise(text: Column, key: Column | str, back: bool = False) -> Column:
     """Struct (text, n_values): the text with every valid value replaced, and how many there were.
 
     Null stays null with no values; an empty text stays empty. `back` restores the originals.
     """
+    key = F.lit(key)
     numbers = lambda part: _replaced(part, F.lit(NUMBERS), lambda value: _number(value, key, back))
     checked = lambda value: F.when(value.rlike("^[A-Z]"), _account(value, key, back)).otherwise(_card(value, key, back))
     cards = lambda part: let(_accounts_and_cards(part), lambda pattern: _replaced(part, pattern, checked, numbers))
@@ -280,7 +281,12 @@ def pseudonymise_documents(docs: DataFrame, key: str, column: str = "text") -> D
     """`docs` with pseudonyms in `column` and the number of replaced values in n_values.
 
     Every row is treated alone: nulls, empty texts and repeated rows stay as they are, and all
-    other columns are kept. A column named n_values is replaced.
+    other columns are kept. A column named n_values is replaced. Plans, and so `explain()` and
+    event logs, do not show the key.
     """
-    done = docs.withColumn("_done", pseudonymise(F.col(column), key))
-    return done.withColumn(column, F.col("_done.text")).withColumn("n_values", F.col("_done.n_values")).drop("_done")
+    hidden = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    keyed = docs.select(F.struct("*").alias("row"), hidden.alias("key"))
+    row, done = F.col("row"), F.col("done")
+    return keyed.select("row", pseudonymise(row.getField(column), F.col("key")).alias("done")).select(
+        *((done["text"] if name == column else row.getField(name)).alias(name) for name in docs.columns if name != "n_values"),
+        done["n_values"].alias("n_values"))
