@@ -33,3 +33,15 @@ def row_numbers(df: DataFrame, order: Sequence[str], group: Sequence[str] = (),
     joined = ranged.join(offsets, ["_pid", *group])
     return (joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
             .drop("_pid", "_pos", "_first", "_offset"))
+
+
+def running_sums(df: DataFrame, columns: Sequence[str], order: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Add `<column>_so_far`: the sum over the rows of the `group` up to this one. Order keys must be unique per group."""
+    order, group = list(order), list(group)
+    ranged = materialize(df.repartitionByRange(*group, *order).withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid", *group).agg(*[F.sum(c).alias(c) for c in columns]).select(
+        "_pid", *group, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    within = Window.partitionBy("_pid", *group).orderBy(*order)
+    return ranged.join(offsets, ["_pid", *group]).select(
+        *df.columns, *[(F.sum(c).over(within) + F.col(f"_{c}")).alias(f"{c}_so_far") for c in columns])

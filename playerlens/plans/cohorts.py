@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlens.functions.time import ntz_lit, week_monday
-from playerlens.operators import cohort
+from playerlens.operators import cohort, cohort_reviews
 from playerlens.schema import (
     AD_END, DAILY_QUEST, DIAMOND_SPEND, FEATURE_COLUMNS, LOGIN, LOGOUT, MATCH_ENDS, PAYMENT,
     REVENUE_LABELS, SAPPHIRE_SPEND, SPEND_CATEGORIES, TALENT,
 )
+from playerlens.sources.cohort_store import current_versions
 from playerlens.sources.tables import read_table, scan_events
 
 FIRST = dt.date(2023, 1, 1)
@@ -138,3 +139,35 @@ def weekly_cohort_revenue(spark: SparkSession, data_dir: str, first=FIRST, last=
                    F.sum("revenue_180").alias("revenue_180")))
     complete = F.date_add("week_start", 6 + HORIZON - 1) <= F.lit(last_day)
     return weekly.withColumn("complete", complete)
+
+
+def cohort_life_curve(spark: SparkSession, data_dir: str, last_day: dt.date = LAST) -> DataFrame:
+    """How long each week's new players stay and how their spending builds up, by day since registration."""
+    players = _cohort(spark, data_dir, dt.date(1970, 1, 1), last_day)
+    return cohort_reviews.life_curve(players, scan_events(spark, data_dir, names=[LOGIN, PAYMENT]), last_day, HORIZON)
+
+
+def strategy_change_effect(spark: SparkSession, data_dir: str, change_date: dt.date = dt.date(2024, 1, 1), days: int = 28) -> DataFrame:
+    """First-week spending and engagement of players who registered before and after a change in operations.
+
+    Both groups span `days` registration days; the earlier one ends a week before the change, so
+    that its first weeks are not touched by it.
+    """
+    first, last = change_date - dt.timedelta(days=days + 6), change_date + dt.timedelta(days=days - 1)
+    players = _features(spark, data_dir, first, last, [PAYMENT, LOGIN, LOGOUT]).filter(
+        ~F.col("register_date").between(F.lit(change_date - dt.timedelta(days=6)), F.lit(change_date - dt.timedelta(days=1))))
+    online = sum((F.col(f"online_time_day{k}") for k in cohort.DAYS), F.lit(0.0))
+    measured = players.select("register_date", F.when(F.col("pay_count_7days") > 0, 1).otherwise(0).alias("payer_7d"),
+                              "pay_amount_7days", "login_day7", online.alias("online_minutes_7d"))
+    return cohort_reviews.before_and_after(measured, measured.columns[1:], change_date)
+
+
+def cohort_store_reconciliation(spark: SparkSession, data_dir: str, first_day: dt.date = FIRST, last_day: dt.date = LAST) -> DataFrame:
+    """Players whose stored revenue labels are missing or no longer match their payments.
+
+    Covers players whose 180 days lie within the event log.
+    """
+    last = last_day - dt.timedelta(days=HORIZON - 1)
+    stored = current_versions(read_table(spark, data_dir, "ltv_cohorts"))
+    return cohort_reviews.label_reconciliation(revenue_horizons(spark, data_dir, first_day, last), stored,
+                                               read_table(spark, data_dir, "player_profiles"), first_day, last)

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playerlens.functions.time import as_date, yyyymm
+from playerlens.functions.time import as_date, date_lit, train_window_end, train_window_start, yyyymm
 from playerlens.operators import boosting, evaluation, growth_search, lasso, modeling, trees
 from playerlens.operators.encoding import (
     apply_encoders, design_frame, fit_minmax, fit_target_encoders, log_target, minmax_scaled,
 )
+from playerlens.operators.drift import feature_drift
 from playerlens.operators.folds import assign_folds
 from playerlens.operators.ranking import row_numbers
-from playerlens.schema import CATEGORY_COLUMNS, MODEL_FEATURES
+from playerlens.schema import CATEGORY_COLUMNS, FEATURE_COLUMNS, MODEL_FEATURES
 from playerlens.session import output_path
 from playerlens.sources import reports
 from playerlens.sources.cohort_store import cohort_range, current_versions
@@ -351,3 +352,11 @@ def model_comparison_summary(spark: SparkSession, data_dir: str, first=BACKTEST_
         weekly.append(backtest(spark, data_dir, first, last).select(F.lit(name).alias("model"), F.col("pred_ape").alias("ape")))
     return reduce(DataFrame.unionByName, weekly).groupBy("model").agg(
         F.count("ape").cast("bigint").alias("weeks"), F.median("ape").alias("median_ape"), F.avg("ape").alias("mean_ape"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2022, 11, 1)) -> DataFrame:
+    """Which first-week features of a month's new players have drifted from the month's training data."""
+    day, start = F.col("register_date_utc8"), date_lit(month)
+    new = day.between(F.trunc(start, "month"), F.last_day(start))
+    players = _current(spark, data_dir).filter(new | day.between(train_window_start(start), train_window_end(start)))
+    return feature_drift(players.withColumn("is_new", new), FEATURE_COLUMNS, CATEGORY_COLUMNS)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from playerlens.functions.time import date_lit
 from playerlens.operators import daily, profiles, snapshots
+from playerlens.operators.churn import churn_probabilities
 from playerlens.operators.events import active_accounts as distinct_active
 from playerlens.operators.events import events_in_window as distinct_window
+from playerlens.operators.ranking import row_numbers
 from playerlens.schema import SNAPSHOT_EVENT_NAMES
 from playerlens.session import output_path
 from playerlens.sources.tables import read_table, scan_events
@@ -101,6 +103,23 @@ def churn_snapshot_table(spark: SparkSession, data_dir: str, first=FIRST, last=L
     return written.filter(F.col("date").between(date_lit(first), date_lit(last))).select(*table.columns)
 
 
+def churn_risk_forecast(spark: SparkSession, data_dir: str, train_start=dt.date(2024, 3, 1), first=dt.date(2024, 6, 1),
+                        last=dt.date(2024, 6, 30), last_day=dt.date(2024, 6, 30), out_dir: str | None = None) -> DataFrame:
+    """Players active on each date, ranked by their risk of staying away for the next five days.
+
+    The model learns from snapshots whose labels were known before `first`. Snapshots are
+    stored apart from the churn snapshot table, as the latest dates have no complete label.
+    `lost` is null where the five days go beyond `last_day`.
+    """
+    table = churn_snapshot_table(spark, data_dir, train_start, last, out_dir or output_path(spark, "churn_forecast"))
+    labelled = F.col("date") < F.date_sub(date_lit(first), snapshots.CHURN_DAYS)
+    scored = churn_probabilities(table.filter(labelled), table.filter(F.col("date") >= date_lit(first)))
+    ranked = row_numbers(scored.withColumn("_falling", -F.col("churn_probability")), ["_falling", "account_id"], ["date"], "risk_rank")
+    complete = F.date_add("date", snapshots.CHURN_DAYS) <= date_lit(last_day)
+    return ranked.select("account_id", "date", "churn_probability", F.col("risk_rank").cast("int").alias("risk_rank"),
+                         F.when(complete, F.col("lost")).alias("lost"))
+
+
 def active_accounts(spark: SparkSession, data_dir: str, first=dt.date(2023, 1, 1),
                     last=dt.date(2024, 6, 30)) -> DataFrame:
     """Distinct players with a recorded online session in a business-day range."""
