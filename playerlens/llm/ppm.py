@@ -32,6 +32,7 @@ START = b"\n" * ORDER     # stands before every text
 END = b"\xff"             # ends every text; UTF-8 never contains it
 BLOCK_BYTES = 32 << 20    # text that one task scores at a time; a longer text is a block of its own
 SLICE_BYTES = 1 << 20     # text whose strings are counted at a time
+PART_CODES = 1 << 18      # different strings that one group scores, on average
 
 
 def gram_codes(text: bytes) -> np.ndarray:
@@ -205,15 +206,18 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     codes = staging.table(totals.where("not is_word").select("key", "n"))
     learnt = words.where("n > 0").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     pairs = np.zeros(1 << 16, np.int64)      # at most one row for each pair of bytes
-    for row in codes.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect():
+    kinds_of_codes = 0
+    for row in codes.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("codes")).collect():
         pairs[row["pair"]] = row["n"]
+        kinds_of_codes += row["codes"]
 
     def scored_codes(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"is_word": False, "key": group["key"], "value": gram_scores(
             group["key"].to_numpy(), group["n"].to_numpy(), pairs)})
 
     context = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-    scores = codes.groupBy(F.pmod(F.xxhash64(context), F.lit(256)).alias("part")).applyInPandas(
+    scores = codes.groupBy(F.pmod(F.xxhash64(context), F.lit(64 + kinds_of_codes // PART_CODES)).alias("part")).applyInPandas(
         scored_codes, "is_word boolean, key bigint, value double")
     values = scores.union(words.select(F.lit(True), "key", F.col("n").cast("double")))
     known = counted.select("block", "is_word", "key").join(values, ["is_word", "key"])
