@@ -80,3 +80,12 @@ def valid_events(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("extract_id", "line_no", F.col("line").alias("text"),
                                                              "reason")
+
+
+def identified_events(parsed: DataFrame) -> DataFrame:
+    """Valid lines as events. Lines of one extract with the same text are resends and have one event_id.
+
+    Ids are hashes below zero, so they never meet those the game server gives.
+    """
+    event_id = F.xxhash64("extract_id", _clean(F.col("line"))).bitwiseOR(F.lit(-(1 << 63)))
+    return parsed.filter(F.col("reason").isNull()).select(event_id.alias("event_id"), *EXTRACT_COLUMNS).distinct()
