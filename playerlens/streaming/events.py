@@ -27,7 +27,7 @@ from playerlens.functions.time import business_day
 from playerlens.schema import LOGOUT, PAYMENT, SESSION_CAP_MINUTES
 from playerlens.session import checkpoint_dir, output_path
 from playerlens.sources.tables import EVENT_SCHEMA
-from playerlens.sources.updatable import path_exists, replace_rows
+from playerlens.sources.updatable import by_folder, path_exists, replace_rows
 
 LATE_LIMIT_HOURS = 72
 TOTAL_BUCKETS = 16
@@ -58,11 +58,11 @@ def deduplicated_log(spark: SparkSession, source: str, log_dir: str, checkpoint:
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["event_id"])
         if path_exists(spark, log_dir):
-            days = [row["business_day"] for row in rows.select("business_day").distinct().collect()]
+            days = [row["business_day"] for row in batch.select("business_day").distinct().collect()]
             seen = spark.read.parquet(log_dir).where(F.col("business_day").isin(days)).select(
                 "event_id", "business_day")
             rows = rows.join(seen, ["event_id", "business_day"], "left_anti")
-        rows.write.mode("append").partitionBy("business_day").parquet(log_dir)
+        by_folder(rows, "business_day").write.mode("append").partitionBy("business_day").parquet(log_dir)
 
     _run(stream.writeStream.foreachBatch(append_new), checkpoint)
     return spark.read.parquet(log_dir)
@@ -72,7 +72,11 @@ def _replace_sink(spark: SparkSession, table_dir: str, keys: list[str], partitio
     staging = output_path(spark, "_staging")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, table_dir, batch, keys, partition, staging)
+        batch.persist()     # read several times, and each time would run the aggregate again
+        try:
+            replace_rows(spark, table_dir, batch, keys, partition, staging)
+        finally:
+            batch.unpersist()
 
     return sink
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playerlens.sources.tables import read_table
+from playerlens.sources.updatable import TASKS_A_FOLDER, replace_rows
 from playerlens.streaming import events
 from tests.conftest import duckdb_frame, frames_equal
 
@@ -69,3 +70,12 @@ def test_deduplicated_log_keeps_one_copy(spark, scratch, odd):
     assert got.count() == table.select("event_id").distinct().count()
     assert got.groupBy("event_id").count().filter("count > 1").count() == 0
     assert "business_day" in got.columns
+
+
+def test_updated_tables_keep_few_files_a_folder(spark, scratch):
+    table = os.path.join(scratch, "few-files")
+    rows = spark.range(4000).selectExpr("cast(id as string) as account_id", "id % 3 as day", "id as minutes").repartition(16)
+    for _ in range(2):      # the first write, then a replacement
+        replace_rows(spark, table, rows, ["account_id", "day"], "day", os.path.join(scratch, "few-files-staging"))
+        assert max(len([f for f in os.listdir(os.path.join(table, f"day={d}")) if f.startswith("part-")]) for d in range(3)) <= TASKS_A_FOLDER
+        assert spark.read.parquet(table).count() == 4000
