@@ -37,6 +37,7 @@ ALPHA_GRID = tuple(float(10 ** (-4 + 6 * i / 99)) for i in range(100))
 
 
 HELD_BYTES = 256 << 20    # moments that a task holds before it passes them on
+ROWS_A_TASK = 1 << 15     # rows that a task adds up, once there are enough for all cores
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,16 @@ class Centre:
     partitions: int
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """`df`, which should be cached, in no more partitions than its rows need.
+
+    Every partition passes on moments of the same size for each repeat and fold, so many small
+    partitions would cost more than their rows.
+    """
+    enough = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_A_TASK))
+    return df.coalesce(enough)
+
+
 def column_means(df: DataFrame, features: Sequence[str], label: str = "label") -> Centre:
     """Means of all features and the label (model-sized)."""
     row = df.withColumn("_part", F.spark_partition_id()).agg(

@@ -178,3 +178,14 @@ def test_model_table_matches_reference(spark, request, folder, name, key):
 
     data_dir = request.getfixturevalue(folder)
     frames_equal(getattr(models, name)(spark, data_dir), duckdb_frame(reference_sql(name), data_dir), key)
+
+
+def test_small_partitions_are_put_together_for_the_penalty_search(spark, monkeypatch):
+    tasks, read = spark.sparkContext.defaultParallelism, []
+    means = lasso.column_means
+    monkeypatch.setattr(lasso, "column_means", lambda df, features: read.append(means(df, features)) or read[-1])
+    design = spark.range(300, numPartitions=3 * tasks).selectExpr(
+        "cast(id as string) account_id", "cast(id % 7 as double) a", "cast(id as double) label").cache()
+    assert modeling.search_penalty(design, repeats=2, k=3, features=["a"]).count() == 2
+    assert read[0].partitions <= tasks
+    assert lasso.gathered(design).count() == 300
