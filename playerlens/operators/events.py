@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from playerlens.functions.time import business_day, business_hour, epoch_micros
 from playerlens.schema import LOGOUT, SESSION_CAP_MINUTES
 
+SHARES = 200    # of a log whose copies are looked for one share at a time: the most that Spark writes without sorting them in memory
+
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id.
@@ -17,8 +19,13 @@ def distinct_events(events: DataFrame) -> DataFrame:
     project before this step: the filters are row-wise, so they commute with the dedupe and
     shrink the shuffle, which is keyed by event_id and so spreads evenly even when a single
     account sends a large share of the log.
+
+    Rows are dealt out before they are compared. Few events are resent, so a task that looked for
+    copies in its part of the files first would hold nearly all of it in memory. Fractions are no
+    key here: Spark compares them in a normal form and would deal the rows out again.
     """
-    return events.distinct()
+    keys = [name for name, kind in events.dtypes if kind not in ("double", "float")]
+    return events.repartition(SHARES, *keys).distinct()
 
 
 def player_events(events: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from playerlens.functions.text import numeric_id
+from playerlens.operators.events import events_in_window
 from playerlens.plans import daily, snapshots
 from playerlens.plans.reference import reference_sql
 from tests.conftest import duckdb_frame, frames_equal
@@ -53,3 +54,14 @@ def test_snapshot_dates_that_lost_their_players_are_emptied(spark, sf001, scratc
         (table.limit(0) if name == "game_events" else table).write.parquet(f"{empty}/{name}.parquet")
     again = snapshots.churn_snapshot_table(spark, empty, day, day, target)
     assert again.count() == 0 and again.columns == first.columns
+
+
+def test_copies_are_looked_for_after_events_are_dealt_out(spark):
+    """No task holds its whole part of the log, and rows without an id are told apart by their other values."""
+    row = "event_id bigint, account_id string, amount double"
+    events = spark.createDataFrame([(1, "a", 0.5), (1, "a", 0.5), (None, "a", 0.5), (None, "b", None), (None, "b", None)], row)
+    found = events_in_window(events)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a", 0.5), (None, "a", 0.5), (None, "b", None)]
