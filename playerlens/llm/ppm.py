@@ -164,19 +164,33 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(counts)], ["block", "is_word", "key", "n"])
 
 
-def _scored(docs: pa.Table, known: pa.Table, tokens: int, words: int) -> pa.Table:
+def _boxed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of a batch by block, compressed together: single texts would travel at up to half their size."""
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        for block in np.unique(blocks):
+            own, box = batch.filter(pa.array(blocks == block)), pa.BufferOutputStream()
+            with pa.ipc.new_stream(box, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(own)
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([box.getvalue().to_pybytes()], pa.binary())],
+                                             ["block", "docs"])
+
+
+def _scored(boxes: pa.Table, known: pa.Table, tokens: int, words: int) -> pa.Table:
     """Scores of the texts of a block, from the values of all its words and codes, some given twice."""
+    docs = pa.concat_tables(pa.ipc.open_stream(box.as_buffer()).read_all() for box in boxes.column("docs"))
     is_word = known.column("is_word").to_numpy()
     keys, values = known.column("key").to_numpy(), known.column("value").to_numpy()
     (counts, first_count), (scores, first_score) = (np.unique(keys[own], return_index=True) for own in (is_word, ~is_word))
     count_of, score_of = values[is_word][first_count], values[~is_word][first_score]
+    counts, scores = pd.Index(counts), pd.Index(scores)     # hashed: a search would miss the processor's cache at most steps
     rows = []
     for text in docs.column("text").cast(pa.binary()).to_pylist():
         (own_words,), (codes,) = _keys([(text or b"").lower()])
-        times = count_of[np.searchsorted(counts, own_words)]
+        times = count_of[counts.get_indexer(own_words)]
         rows.append((len(times), int((times > 0).sum()),
                      float(np.log10((times + 0.5) / (tokens + 0.5 * (words + 1))).sum()),
-                     float(score_of[np.searchsorted(scores, codes)].sum())))
+                     float(score_of[scores.get_indexer(codes)].sum())))
     n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ((), (), (), ())
     return pa.table({"doc_id": docs.column("doc_id"), "held_out": pa.compute.invert(docs.column("training")),
                      "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
@@ -222,7 +236,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     values = scores.union(words.select(F.lit(True), "key", F.col("n").cast("double")))
     known = counted.select("block", "is_word", "key").join(values, ["is_word", "key"])
     tokens, kinds = int(learnt["tokens"] or 0), int(learnt["words"])
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    return texts.mapInArrow(_boxed, "block bigint, docs binary").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         lambda left, right: _scored(left, right, tokens, kinds),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
         "score double")

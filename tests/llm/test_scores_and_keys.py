@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from playerlens.llm import ppm, pseudonyms
@@ -31,3 +32,11 @@ def test_plans_do_not_show_the_key(spark, capsys):
     pseudonyms.pseudonymise_documents(docs, "made-up-key").explain("extended")
     shown = capsys.readouterr().out
     assert "Physical Plan" in shown and "made-up-key" not in shown
+
+
+def test_texts_of_a_block_travel_compressed_together():
+    texts = [f"Document {i} says much the same as all the others do." for i in range(200)] + [None]
+    batch = pa.RecordBatch.from_pydict({"block": [7] * 100 + [9] * 101, "text": texts})
+    boxes = pa.Table.from_batches(list(ppm._boxed([batch])))
+    assert boxes.column("block").to_pylist() == [7, 9] and boxes.nbytes < batch.nbytes / 2
+    assert [text for box in boxes.column("docs") for text in pa.ipc.open_stream(box.as_buffer()).read_all()["text"].to_pylist()] == texts
