@@ -56,12 +56,12 @@ def deduplicated_log(spark: SparkSession, source: str, log_dir: str, checkpoint:
     stream = event_stream(spark, source, files_per_batch).withColumn("business_day", business_day("event_time"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["event_id"])
+        # Dealt out by event_id first, rows are sorted once, both to drop copies and to look for stored ones.
+        rows = batch.repartition("event_id").dropDuplicates(["event_id"])
         if path_exists(spark, log_dir):
             days = [row["business_day"] for row in batch.select("business_day").distinct().collect()]
-            seen = spark.read.parquet(log_dir).where(F.col("business_day").isin(days)).select(
-                "event_id", "business_day")
-            rows = rows.join(seen, ["event_id", "business_day"], "left_anti")
+            seen = spark.read.parquet(log_dir).where(F.col("business_day").isin(days)).select("event_id")
+            rows = rows.join(seen, "event_id", "left_anti")
         by_folder(rows, "business_day").write.mode("append").partitionBy("business_day").parquet(log_dir)
 
     _run(stream.writeStream.foreachBatch(append_new), checkpoint)
